@@ -255,3 +255,12 @@ SELECT vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_fla
   total_amount, payment_type, received_at, reasons
 FROM r WHERE reasons <> ''
 """
+
+# The trip cleaning job's output: dates for times, only trips with passengers.
+CLEANED_TRIPS_SQL = f"""
+SELECT vendor_id, CAST({local_ts_sql('lpep_pickup_datetime')} AS DATE) AS lpep_pickup_datetime,
+  CAST({local_ts_sql('lpep_dropoff_datetime')} AS DATE) AS lpep_dropoff_datetime,
+  store_and_fwd_flag, ratecode_id, pu_location_id, do_location_id, passenger_count, trip_distance,
+  fare_amount, tip_amount, total_amount, payment_type, received_at
+FROM trip_records_raw WHERE passenger_count > 0
+"""

@@ -259,3 +259,50 @@ def window_counts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     updates = spark.read.parquet(paths.updates)
     latest = _latest(updates, ["window_start", "pu_location_id", "arrival"])
     return latest.groupBy("window_start", "window_end", "pu_location_id").agg(F.sum("trips").alias("trips"))
+
+
+# ---------------------------------------------------------------- SQL statements
+# The final state of each stream, stated as batch SQL over the whole table.
+
+_PICKUP = (
+    "CASE WHEN regexp_full_match(lpep_pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN TRY_CAST(lpep_pickup_datetime AS TIMESTAMP) END"
+)
+_CANDIDATES = f"""
+SELECT *, CAST({_PICKUP} AS DATE) AS trip_date,
+  CAST(CAST({_PICKUP} AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 6 HOURS AS deadline
+FROM trip_records_raw WHERE {_PICKUP} IS NOT NULL AND passenger_count > 0
+"""
+
+# Daily summary of reports arriving within six hours after their pickup day.
+TRIP_STREAM_DAILY_SUMMARY_SQL = f"""
+SELECT trip_date, count(*) AS total_trips,
+  CAST(sum(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) AS total_distance,
+  CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_fare
+FROM ({_CANDIDATES}) c WHERE received_at <= deadline GROUP BY trip_date
+"""
+
+# Reports past their pickup day's lateness limit.
+TRIP_STREAM_LATE_QUARANTINE_SQL = f"""
+SELECT vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, ratecode_id,
+  pu_location_id, do_location_id, passenger_count, trip_distance, fare_amount, tip_amount,
+  total_amount, payment_type, received_at
+FROM ({_CANDIDATES}) c WHERE received_at > deadline
+"""
+
+# Counts per pickup zone and 15-minute pickup window, reports up to an hour after the window.
+TRIP_STREAM_WINDOW_COUNTS_SQL = f"""
+WITH w AS (SELECT pu_location_id, received_at, time_bucket(INTERVAL 15 MINUTES, {_PICKUP}) AS window_start
+           FROM trip_records_raw WHERE {_PICKUP} IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 15 MINUTES AS window_end, pu_location_id, count(*) AS trips
+FROM w WHERE received_at <= window_start + INTERVAL 75 MINUTES
+GROUP BY ALL
+"""
+
+# Each distinct trip with its earliest arrival.
+TRIP_STREAM_DEDUP_SQL = """
+SELECT vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, ratecode_id,
+  pu_location_id, do_location_id, passenger_count, trip_distance, fare_amount, tip_amount,
+  total_amount, payment_type, min(received_at) AS received_at
+FROM trip_records_raw GROUP BY ALL
+"""
