@@ -42,8 +42,8 @@ def parse_integer(c: Column | str, to: str = "bigint") -> Column:
 
 def parse_year(c: Column | str, to: str = "int") -> Column:
     """Year text to an integer, truncating a fraction; anything else is NULL."""
-    c = _col(c)
-    return F.when(c.rlike(YEAR_TEXT), F.regexp_extract(c, YEAR_TEXT, 1).try_cast(to))
+    # regexp_extract gives '' when the text does not match, which try_cast turns into NULL.
+    return F.regexp_extract(_col(c), YEAR_TEXT, 1).try_cast(to)
 
 
 def parse_float32(c: Column | str) -> Column:
