@@ -96,24 +96,41 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return drop_missing_keys(parse_sales(raw))
 
 
+# Staged name of each delivered column, in published order.
+STAGING_NAMES = {c: c for c in SALES_COLUMNS}
+# Published type of each staged column: 64-bit integers and doubles.
+STAGING_TYPES = {
+    "rank": "bigint", "year": "bigint",
+    **{m: "double" for m in MEASURE_COLUMNS},
+}
+
+
+def stage_rename(df: DataFrame, mapping: dict[str, str] = STAGING_NAMES) -> DataFrame:
+    """Select exactly the mapped columns, in mapping order, under their staged names.
+
+    Source names are matched ignoring case (``Global_Sales`` or
+    ``global_sales``); any other column is dropped.
+    """
+    return df.select(*[F.col(resolve(df, src)).alias(dst) for src, dst in mapping.items()])
+
+
+def stage_widen_types(df: DataFrame, types: dict[str, str] = STAGING_TYPES) -> DataFrame:
+    """Cast columns in place to their published types.
+
+    Widening a FLOAT to DOUBLE keeps its exact value, so 0.1 delivered
+    becomes 0.10000000149011612.
+    """
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
 def stage_sales(cleaned: DataFrame) -> DataFrame:
     """The staging model: eleven lower-case columns, BIGINT rank and year, DOUBLE measures.
 
     The key filter is applied again so the model is correct over any table,
     not only over the cleaning job's output; within one plan the optimizer
-    merges the two filters. Widening a FLOAT keeps its exact value, so 0.1
-    delivered becomes 0.10000000149011612.
+    merges the two filters.
     """
-    df = drop_missing_keys(cleaned)
-    cols = []
-    for name in SALES_COLUMNS:
-        c = F.col(resolve(df, name))
-        if name in ("rank", "year"):
-            c = c.cast("bigint")
-        elif name in MEASURE_COLUMNS:
-            c = c.cast("double")
-        cols.append(c.alias(name))
-    return df.select(*cols)
+    return stage_widen_types(stage_rename(drop_missing_keys(cleaned)))
 
 
 def stage_sales_from_raw(raw: DataFrame) -> DataFrame:

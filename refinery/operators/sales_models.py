@@ -26,26 +26,52 @@ YEARLY_SUMMARY_COLUMNS = (
 )
 
 
+def _yearly_count() -> list:
+    return [F.count(F.lit(1)).alias("num_games")]
+
+
+def _yearly_sums() -> list:
+    return [
+        F.sum("global_sales").alias("total_global_sales"),
+        F.sum("na_sales").alias("total_na_sales"),
+        F.sum("eu_sales").alias("total_eu_sales"),
+        F.sum("jp_sales").alias("total_jp_sales"),
+        F.sum("other_sales").alias("total_other_sales"),
+    ]
+
+
+def _yearly_avg() -> list:
+    return [F.avg("global_sales").alias("avg_global_sales")]
+
+
+def yearly_count(staged: DataFrame) -> DataFrame:
+    """Rows per year: a title on two platforms, or a repeated row, counts each time."""
+    return staged.groupBy("year").agg(*_yearly_count())
+
+
+def yearly_sums(staged: DataFrame) -> DataFrame:
+    """Global and regional sales totals per year (NULLs skipped, all-NULL gives NULL)."""
+    return staged.groupBy("year").agg(*_yearly_sums())
+
+
+def yearly_avg(staged: DataFrame) -> DataFrame:
+    """Mean global sales per year over the non-null values."""
+    return staged.groupBy("year").agg(*_yearly_avg())
+
+
+def order_by_year(df: DataFrame) -> DataFrame:
+    """Global ascending sort on year (unique and non-null in the mart)."""
+    return df.orderBy("year")
+
+
 def yearly_summary(staged: DataFrame) -> DataFrame:
     """The yearly mart: rows, sums and the average of global sales per year, by year.
 
-    ``num_games`` counts staged rows, so a title on two platforms or a
-    repeated row counts each time; ``avg_global_sales`` divides by the
-    non-null count. Years without rows are absent.
+    The count, the sums and the average are computed in one aggregate pass.
+    Years without rows are absent.
     """
-    return (
-        staged.groupBy("year")
-        .agg(
-            F.count(F.lit(1)).alias("num_games"),
-            F.sum("global_sales").alias("total_global_sales"),
-            F.avg("global_sales").alias("avg_global_sales"),
-            F.sum("na_sales").alias("total_na_sales"),
-            F.sum("eu_sales").alias("total_eu_sales"),
-            F.sum("jp_sales").alias("total_jp_sales"),
-            F.sum("other_sales").alias("total_other_sales"),
-        )
-        .orderBy("year")
-    )
+    agg = staged.groupBy("year").agg(*_yearly_count(), *_yearly_sums(), *_yearly_avg())
+    return order_by_year(agg.select(*YEARLY_SUMMARY_COLUMNS))
 
 
 def genre_sales(cleaned: DataFrame) -> DataFrame:

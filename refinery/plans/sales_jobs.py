@@ -154,7 +154,7 @@ def full_refresh(
         raise ValueError(f"unknown delivery format {delivery_format!r}")
     raw_landing(delivery, layout.raw)
     outputs = transform_job(spark, layout.raw, layout.processed)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layout.warehouse}/{database}.db'")
     table = f"{database}.{SALES_TABLE}"
     table_load_truncate(spark, outputs.cleaned, table, f"{layout.warehouse}/{SALES_TABLE}")
     staging, mart = build_models(spark, table, materialize="table", database=database, location=layout.warehouse)

@@ -174,7 +174,7 @@ def test_table_load_is_repeatable_over_existing_files(spark, tmp_path):
     src = _write(tmp_path / "in" / "sales.csv", SALES_CSV)
     out = sj.transform_job(spark, src, str(tmp_path / "out"))
     loc = str(tmp_path / "wh" / "game_sales")
-    spark.sql("CREATE DATABASE IF NOT EXISTS load_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS load_test LOCATION '{tmp_path}/wh/load_test.db'")
     first = sj.table_load_truncate(spark, out.cleaned, "load_test.game_sales", loc).collect()
     spark.sql("DROP TABLE load_test.game_sales")  # the catalog forgets; the files stay
     assert os.path.isdir(loc)

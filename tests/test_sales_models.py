@@ -95,3 +95,25 @@ def test_staging_drops_extra_columns_and_widens(spark):
         "double", "double", "double", "double", "double",
     ]
     assert staged.first().na_sales == 0.10000000149011612
+
+
+def test_yearly_parts_agree_with_the_mart(spark, odd_dir):
+    staged = sm.staged_sales(spark, odd_dir)
+    mart = {r.year: r for r in sm.yearly_summary(staged).collect()}
+    for part, cols in ((sm.yearly_count, ["num_games"]),
+                       (sm.yearly_sums, ["total_global_sales", "total_na_sales", "total_eu_sales",
+                                         "total_jp_sales", "total_other_sales"]),
+                       (sm.yearly_avg, ["avg_global_sales"])):
+        for r in part(staged).collect():
+            for c in cols:
+                assert r[c] == pytest.approx(mart[r.year][c], rel=1e-12) if r[c] is not None else mart[r.year][c] is None
+    years = [r.year for r in sm.order_by_year(sm.yearly_count(staged)).collect()]
+    assert years == sorted(years)
+
+
+def test_stage_rename_and_widen(spark):
+    df = spark.createDataFrame([(1, 0.5, "x")], "Rank int, Global_Sales float, Note string")
+    renamed = sc.stage_rename(df, {"global_sales": "global_sales", "rank": "rank"})
+    assert renamed.columns == ["global_sales", "rank"]
+    widened = sc.stage_widen_types(renamed, {"rank": "bigint", "global_sales": "double"})
+    assert [f.dataType.simpleString() for f in widened.schema.fields] == ["double", "bigint"]
