@@ -210,7 +210,7 @@ def trip_fare_outliers(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(fare < 0, "negative")
         .when(fare > 1000, "huge")
-        .when((dist >= 0.1) & (fare / dist > 50), "per_mile")
+        .when((dist >= 0.1) & (F.try_divide(fare, dist) > 50), "per_mile")
     )
     return (
         raw.withColumn("reason", reason)
@@ -226,7 +226,7 @@ def trip_speed_anomalies(raw: DataFrame, max_mph: float = 80.0, max_hours: float
     hours = hours_between(F.col("pickup_ts"), F.col("dropoff_ts"))
     return (
         timed.withColumn("hours", hours)
-        .withColumn("mph", F.col("trip_distance") / F.col("hours"))
+        .withColumn("mph", F.try_divide(F.col("trip_distance"), F.col("hours")))
         .filter((F.col("hours") >= max_hours) | (F.col("mph") > max_mph))
         .select("lpep_pickup_datetime", "lpep_dropoff_datetime", "pu_location_id",
                 "do_location_id", "trip_distance", "hours", "mph")
@@ -236,12 +236,16 @@ def trip_speed_anomalies(raw: DataFrame, max_mph: float = 80.0, max_hours: float
 def trip_exact_duplicates(raw: DataFrame) -> DataFrame:
     """Per pickup text: reports received more than once, and trips resent with a new arrival time.
 
-    Reports are reduced to distinct reports (all fourteen columns), then to
-    distinct trips (all but ``received_at``); each step is a map-side
-    combined aggregate whose shuffle is keyed on the whole row, so repeats
-    of a common pickup time spread over many tasks.
+    The rows are shuffled once, hash-partitioned on the thirteen columns
+    that identify a trip. That partitioning already clusters both the
+    distinct reports (all fourteen columns) and the distinct trips, so both
+    reductions run inside the same tasks with no further exchange; only the
+    per-pickup totals, combined map-side, cross the network again. Keying
+    the shuffle on the whole trip keeps a common pickup time (or NULL) from
+    landing in one task.
     """
-    reports = raw.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    by_trip = raw.repartition(*[F.col(c) for c in TRIP_IDENTITY])
+    reports = by_trip.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     trips = reports.groupBy(*TRIP_IDENTITY).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("reports")
     )

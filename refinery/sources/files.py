@@ -96,14 +96,18 @@ def gzip_csv_scan(
     """Read gzip-compressed CSV files (``*.gz``) under ``path`` as one table.
 
     Spark decompresses by file extension, but a gzip stream cannot be
-    split, so each file is read by a single task. The rows are then spread
-    round-robin over ``partitions`` (default: the session's shuffle
-    partitions) so that later stages run in parallel.
+    split, so each file is read by a single task. When there are fewer files
+    than ``partitions`` (default: the session's shuffle partitions), the rows
+    are spread round-robin over that many partitions so that later stages
+    run in parallel; with enough files the scan is already parallel and no
+    shuffle is added.
     """
     reject_hidden_gzip(spark, path)
     df = csv_scan(spark, path, schema=schema, pathGlobFilter="*.gz", recursiveFileLookup="true", **options)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n)
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
 
 
 def zip_csv_scan(
