@@ -184,6 +184,10 @@ def trip_invalid_records_query(spark, tables_dir):
     return invalid_trip_records(_raw(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def trip_valid_records_query(spark, tables_dir):
+    return valid_trip_records(_raw(spark, tables_dir), _zones(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 _TS_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -264,3 +268,17 @@ SELECT vendor_id, CAST({local_ts_sql('lpep_pickup_datetime')} AS DATE) AS lpep_p
   fare_amount, tip_amount, total_amount, payment_type, received_at
 FROM trip_records_raw WHERE passenger_count > 0
 """
+
+# Trip reports passing every validation rule, unchanged.
+TRIP_VALID_RECORDS_SQL = f"""
+WITH t AS ({TRIPS_TIMED_SQL}), z AS (SELECT DISTINCT location_id FROM taxi_zones)
+SELECT vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, ratecode_id,
+  pu_location_id, do_location_id, passenger_count, trip_distance, fare_amount, tip_amount,
+  total_amount, payment_type, received_at
+FROM t
+WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL AND dropoff_ts >= pickup_ts
+  AND passenger_count > 0 AND (trip_distance >= 0 OR trip_distance IS NULL)
+  AND (fare_amount >= 0 OR fare_amount IS NULL)
+  AND pu_location_id IN (SELECT location_id FROM z) AND pu_location_id NOT IN (264, 265)
+  AND do_location_id IN (SELECT location_id FROM z) AND do_location_id NOT IN (264, 265)
+"""

@@ -13,6 +13,7 @@ CASES = {
     "daily_trip_summary": (tr.daily_trip_summary_query, tr.DAILY_TRIP_SUMMARY_SQL),
     "trip_quality_report": (tr.trip_quality_report_query, tr.TRIP_QUALITY_REPORT_SQL),
     "trip_invalid_records": (tr.trip_invalid_records_query, tr.TRIP_INVALID_RECORDS_SQL),
+    "trip_valid_records": (tr.trip_valid_records_query, tr.TRIP_VALID_RECORDS_SQL),
     "trip_daily_zone_summary": (ta.trip_daily_zone_summary_query, ta.TRIP_DAILY_ZONE_SUMMARY_SQL),
     "trip_hourly_demand": (ta.trip_hourly_demand_query, ta.TRIP_HOURLY_DEMAND_SQL),
     "trip_od_flows": (ta.trip_od_flows_query, ta.TRIP_OD_FLOWS_SQL),
