@@ -75,7 +75,7 @@ def is_blank(c: Column | str) -> Column:
 
 def to_cents(c: Column | str) -> Column:
     """A dollar (or million) amount with two decimals as a whole number of cents."""
-    return F.round(_col(c) * 100).cast("bigint")
+    return F.round(_col(c) * 100).try_cast("bigint")
 
 
 def cents_sum(c: Column | str) -> Column:

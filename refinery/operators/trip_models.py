@@ -36,28 +36,29 @@ def plausible_fare_rows(raw: DataFrame) -> DataFrame:
 def trip_fare_model(raw: DataFrame) -> DataFrame:
     """Least-squares fit of fare = a + b * distance + c * duration_minutes.
 
-    Returns three rows (term, coefficient, n_rows). The normal equations
-    are solved on the driver from the aggregated cross products.
+    Returns three rows (term, coefficient, n_rows). The fit needs only the
+    means and the (co)variances of the three columns; Spark's ``var_pop``
+    and ``covar_pop`` merge central moments across tasks, which stays
+    accurate over billions of rows where raw sums of squares would not.
+    The 2x2 system for the slopes is solved on the driver.
     """
     rows = plausible_fare_rows(raw)
-    x, z, y = F.col("trip_distance"), F.col("duration_minutes"), F.col("fare_amount")
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(z).alias("sz"),
-        F.sum(x * x).alias("sxx"), F.sum(x * z).alias("sxz"), F.sum(z * z).alias("szz"),
-        F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(z * y).alias("szy"),
+    x, z, y = "trip_distance", "duration_minutes", "fare_amount"
+    s = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("mx"), F.avg(z).alias("mz"), F.avg(y).alias("my"),
+        F.var_pop(x).alias("vxx"), F.var_pop(z).alias("vzz"), F.covar_pop(x, z).alias("cxz"),
+        F.covar_pop(x, y).alias("cxy"), F.covar_pop(z, y).alias("czy"),
     ).first()
-    n = stats["n"]
+    n = s["n"]
     spark = raw.sparkSession
     schema = "term string, coefficient double, n_rows bigint"
     if n < 3:
         return spark.createDataFrame([(t, None, n) for t in FARE_TERMS], schema)
-    xtx = np.array([
-        [n, stats["sx"], stats["sz"]],
-        [stats["sx"], stats["sxx"], stats["sxz"]],
-        [stats["sz"], stats["sxz"], stats["szz"]],
-    ], dtype=float)
-    xty = np.array([stats["sy"], stats["sxy"], stats["szy"]], dtype=float)
-    coef = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    cov = np.array([[s["vxx"], s["cxz"]], [s["cxz"], s["vzz"]]], dtype=float)
+    slopes = np.linalg.lstsq(cov, np.array([s["cxy"], s["czy"]], dtype=float), rcond=None)[0]
+    intercept = s["my"] - slopes[0] * s["mx"] - slopes[1] * s["mz"]
+    coef = [intercept, slopes[0], slopes[1]]
     return spark.createDataFrame([(t, float(c), n) for t, c in zip(FARE_TERMS, coef)], schema)
 
 
@@ -222,19 +223,17 @@ def daily_trip_forecast_query(spark: SparkSession, tables_dir: str) -> DataFrame
 _P = local_ts_sql("lpep_pickup_datetime")
 _D = local_ts_sql("lpep_dropoff_datetime")
 
-# The fare model solved by Cramer's rule from the same sums.
+# The fare model from means and (co)variances, slopes by Cramer's rule.
 TRIP_FARE_MODEL_SQL = f"""
 WITH t AS (
   SELECT trip_distance AS x, epoch_us({_D} - {_P}) / 60e6 AS z, fare_amount AS y FROM trip_records_raw),
 f AS (SELECT * FROM t WHERE z > 0 AND z <= 180 AND x > 0 AND x <= 100 AND y > 0 AND y <= 500),
-s AS (SELECT count(*) AS n, sum(x) AS sx, sum(z) AS sz, sum(x*x) AS sxx, sum(x*z) AS sxz, sum(z*z) AS szz,
-        sum(y) AS sy, sum(x*y) AS sxy, sum(z*y) AS szy FROM f),
-d AS (SELECT *,
-  n*(sxx*szz - sxz*sxz) - sx*(sx*szz - sxz*sz) + sz*(sx*sxz - sxx*sz) AS det,
-  sy*(sxx*szz - sxz*sxz) - sx*(sxy*szz - sxz*szy) + sz*(sxy*sxz - sxx*szy) AS det_a,
-  n*(sxy*szz - sxz*szy) - sy*(sx*szz - sxz*sz) + sz*(sx*szy - sxy*sz) AS det_b,
-  n*(sxx*szy - sxy*sxz) - sx*(sx*szy - sxy*sz) + sy*(sx*sxz - sxx*sz) AS det_c FROM s)
-SELECT 'intercept' AS term, det_a / det AS coefficient, n AS n_rows FROM d
-UNION ALL SELECT 'trip_distance', det_b / det, n FROM d
-UNION ALL SELECT 'duration_minutes', det_c / det, n FROM d
+s AS (SELECT count(*) AS n, avg(x) AS mx, avg(z) AS mz, avg(y) AS my,
+        var_pop(x) AS vxx, var_pop(z) AS vzz, covar_pop(x, z) AS cxz,
+        covar_pop(x, y) AS cxy, covar_pop(z, y) AS czy FROM f),
+d AS (SELECT *, (cxy * vzz - cxz * czy) / (vxx * vzz - cxz * cxz) AS b,
+        (vxx * czy - cxz * cxy) / (vxx * vzz - cxz * cxz) AS c FROM s)
+SELECT 'intercept' AS term, my - b * mx - c * mz AS coefficient, n AS n_rows FROM d
+UNION ALL SELECT 'trip_distance', b, n FROM d
+UNION ALL SELECT 'duration_minutes', c, n FROM d
 """

@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_fare_model_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
-    assert_matches_sql(tm.trip_fare_model_query(spark, d), d, tm.TRIP_FARE_MODEL_SQL, rel=1e-6)
+    assert_matches_sql(tm.trip_fare_model_query(spark, d), d, tm.TRIP_FARE_MODEL_SQL, rel=1e-9)
 
 
 def test_fare_model_matches_numpy_lstsq(spark, small_dir):
