@@ -148,7 +148,7 @@ def zip_csv_scan(
                         if info.is_dir() or not info.filename.lower().endswith(suffix):
                             continue
                         with archive.open(info) as member:
-                            text = io.TextIOWrapper(member, encoding="utf-8", newline="")
+                            text = io.TextIOWrapper(member, encoding="utf-8-sig", newline="")
                             reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
                             header = next(reader, None)
                             if header is None:

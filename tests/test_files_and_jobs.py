@@ -119,6 +119,19 @@ def test_zip_members_give_the_same_rows(spark, tmp_path):
     assert_same_rows(got, _raw_rows(spark, str(tmp_path / "plain")))
 
 
+def test_zip_member_with_byte_order_mark(spark, tmp_path):
+    _zip(tmp_path / "d" / "bom.zip", {"a.csv": "\ufeff" + "\n".join([HEADER, LINES[0]]) + "\n"})
+    got = fs.zip_csv_scan(spark, str(tmp_path / "d"), HEADER.split(",")).collect()
+    assert [tuple(r) for r in got] == [tuple(LINES[0].split(","))]
+
+
+def test_header_only_delivery_gives_empty_outputs_and_passes(spark, tmp_path):
+    delivery = _zip_delivery(tmp_path, "empty", HEADER + "\n")
+    mart = sj.full_refresh(spark, delivery, str(tmp_path / "root"), "empty_refresh_test")
+    assert mart.count() == 0
+    assert spark.read.parquet(str(tmp_path / "root" / "processed" / "genre_sales")).count() == 0
+
+
 def test_gzip_files_give_the_same_rows(spark, tmp_path):
     for i, part in enumerate((LINES[:3], LINES[3:])):
         os.makedirs(tmp_path / "gz", exist_ok=True)
