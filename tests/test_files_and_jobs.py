@@ -297,3 +297,14 @@ def test_trip_refresh_from_gzip(spark, tmp_path):
     assert landed[0].value.startswith("vendor_id,")
     again, _ = tj.trip_full_refresh(spark, str(tmp_path / "gz"), str(tmp_path / "root"))
     assert sorted(again.collect()) == sorted(summary.collect())
+
+
+def test_trip_quarantine_job_splits_rows(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/trip_records_raw.parquet")
+    zones = spark.read.parquet(f"{odd_dir}/taxi_zones.parquet")
+    valid_path, bad_path = tj.quarantine_trips_job(spark, raw, zones, str(tmp_path / "valid"), str(tmp_path / "bad"))
+    valid, bad = spark.read.parquet(valid_path), spark.read.parquet(bad_path)
+    assert valid.columns == raw.columns and bad.columns == raw.columns + ["reasons"]
+    assert valid.count() + bad.count() == raw.count()
+    assert bad.filter(F.col("reasons") == "").count() == 0
+    assert_same_rows(valid.unionByName(bad.drop("reasons")).collect(), raw.collect())
