@@ -1,9 +1,9 @@
 """Models fitted on trip reports: a fare model, a tip classifier and a demand forecast.
 
-Fitting never moves rows to the driver. The fare model needs only the
-sufficient statistics of least squares (the 3x3 cross-product matrix and
-the 3-vector against the fare), which one distributed aggregate computes;
-only those twelve numbers reach the driver, whatever the row count. The tip
+Fitting never moves rows to Spark's driver. The fare model needs only the
+sufficient statistics of least squares (means, variances and covariances of
+distance, duration and fare), which one distributed aggregate computes;
+only those ten numbers reach the driver, whatever the row count. The tip
 classifier uses Spark ML's distributed logistic regression. The forecast
 reduces trips to one row per borough and day before fitting.
 """
@@ -40,7 +40,7 @@ def trip_fare_model(raw: DataFrame) -> DataFrame:
     means and the (co)variances of the three columns; Spark's ``var_pop``
     and ``covar_pop`` merge central moments across tasks, which stays
     accurate over billions of rows where raw sums of squares would not.
-    The 2x2 system for the slopes is solved on the driver.
+    The 2x2 system for the slopes is solved on Spark's driver.
     """
     rows = plausible_fare_rows(raw)
     x, z, y = "trip_distance", "duration_minutes", "fare_amount"

@@ -214,7 +214,7 @@ def test_models_published_as_views(spark, tmp_path):
 
 def _zip_delivery(tmp_path, name: str, text: str) -> str:
     folder = tmp_path / name
-    _zip(folder / "delivery.zip", {"vgsales.csv": text, "notes.md": "made-up notes"})
+    _zip(folder / "delivery.zip", {"sales.csv": text, "notes.md": "made-up notes"})
     return str(folder)
 
 
@@ -249,12 +249,12 @@ def test_refresh_restarts_cleanly_after_a_partial_run(spark, tmp_path):
     clean_lines = [ln for ln in LINES if not ln.startswith("8,")]
     delivery = _zip_delivery(tmp_path, "cur", "\n".join([HEADER, *clean_lines]) + "\n")
     root = str(tmp_path / "root")
-    reference = sj.full_refresh(spark, delivery, root, "restart_test").collect()
+    uninterrupted = sj.full_refresh(spark, delivery, root, "restart_test").collect()
     # Simulate a run that stopped after landing and half of the cleaned write.
     shutil.rmtree(f"{root}/processed/genre_sales")
     part = next(p for p in os.listdir(f"{root}/processed/cleaned") if p.endswith(".parquet"))
     os.remove(f"{root}/processed/cleaned/{part}")
-    assert sj.full_refresh(spark, delivery, root, "restart_test").collect() == reference
+    assert sj.full_refresh(spark, delivery, root, "restart_test").collect() == uninterrupted
 
 
 # ---------------------------------------------------------------- trip jobs
