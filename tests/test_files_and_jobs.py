@@ -308,3 +308,19 @@ def test_trip_quarantine_job_splits_rows(spark, odd_dir, tmp_path):
     assert valid.count() + bad.count() == raw.count()
     assert bad.filter(F.col("reasons") == "").count() == 0
     assert_same_rows(valid.unionByName(bad.drop("reasons")).collect(), raw.collect())
+
+
+def test_cli_process_exits_with_status_minus_one():
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "refinery.plans.cli", "sales-transform", "only-one"],
+                          cwd=root, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 255  # -1 as an unsigned exit status
+    assert "Usage" in done.stderr
+
+
+def test_refresh_rejects_a_delivery_inside_its_root(spark, tmp_path):
+    with pytest.raises(ValueError, match="inside output"):
+        sj.full_refresh(spark, str(tmp_path / "root" / "incoming"), str(tmp_path / "root"), "inside_test")
