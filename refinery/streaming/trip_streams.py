@@ -111,6 +111,14 @@ class StreamPaths:
     def updates(self) -> str:
         return f"{self.output.rstrip('/')}/updates"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.output.rstrip('/')}/progress"
+
+    @property
+    def closed(self) -> str:
+        return f"{self.output.rstrip('/')}/closed"
+
 
 def _write_updates(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -130,20 +138,86 @@ def _start(updates: DataFrame, paths: StreamPaths, name: str, available_now: boo
     return writer.start()
 
 
+def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows an earlier micro-batch wrote under ``path`` (nothing before the first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+_UPDATE_SCHEMA = (
+    "trip_date date, arrival struct<start: timestamp, end: timestamp>, trips bigint, "
+    "distance_cents bigint, fare_cents bigint, deadline timestamp_ntz, last_arrival timestamp_ntz, batch_id int"
+)
+_PROGRESS_SCHEMA = "seen_until timestamp_ntz, batch_id int"
+_CLOSED_SCHEMA = (
+    "trip_date date, total_trips bigint, total_distance double, total_fare double, batch_id int"
+)
+
+
+def _daily_totals(updates: DataFrame) -> DataFrame:
+    """Per date: the newest row of each arrival window, summed over the windows."""
+    latest = _latest(updates, ["trip_date", "arrival"])
+    return latest.groupBy("trip_date").agg(
+        F.sum("trips").alias("total_trips"),
+        (F.sum("distance_cents") / F.lit(100.0)).alias("total_distance"),
+        (F.sum("fare_cents") / F.lit(100.0)).alias("total_fare"),
+        F.max("deadline").alias("deadline"),
+    )
+
+
+def _write_daily(paths: StreamPaths, disorder_seconds: int):
+    """The daily summary's sink: updates, the arrival clock, and dates that just closed.
+
+    Everything a batch writes sits under its own ``batch_id`` folder and it
+    reads only folders of earlier batches, so a replayed batch rewrites the
+    same rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
+        earlier = _read_before(spark, paths.progress, batch_id, _PROGRESS_SCHEMA)
+        seen = batch.agg(F.max("last_arrival")).first()[0]
+        before = earlier.agg(F.max("seen_until")).first()[0]
+        seen_until = max(t for t in (seen, before) if t is not None) if (seen or before) else None
+        spark.createDataFrame([(seen_until,)], "seen_until timestamp_ntz").write.mode("overwrite").parquet(
+            f"{paths.progress}/batch_id={batch_id}"
+        )
+        if seen_until is None:
+            return
+        updates = spark.read.schema(_UPDATE_SCHEMA).parquet(paths.updates).filter(F.col("batch_id") <= batch_id)
+        clock = F.lit(seen_until.isoformat(sep=" ")).cast("timestamp_ntz")
+        limit = clock - F.expr(f"INTERVAL {disorder_seconds} SECONDS")
+        already = _read_before(spark, paths.closed, batch_id, _CLOSED_SCHEMA).select("trip_date")
+        newly = (
+            _daily_totals(updates)
+            .filter(F.col("deadline") < limit)
+            .join(already, "trip_date", "left_anti")
+            .drop("deadline")
+        )
+        newly.write.mode("overwrite").parquet(f"{paths.closed}/batch_id={batch_id}")
+
+    return write
+
+
 def start_daily_summary(
     stream: DataFrame,
     paths: StreamPaths,
-    disorder: str = "1 hour",
+    disorder_seconds: int = 3600,
     arrival_window: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming daily trip summary (trips, distance and fare per pickup date).
 
-    ``disorder`` bounds how far out of arrival order a report may come and
+    Reports may arrive up to ``disorder_seconds`` out of arrival order and
     still be counted; state for an arrival window is dropped once the
-    watermark passes it.
+    watermark passes it. Besides the running updates, each date's final
+    row is written once to ``<output>/closed`` in the micro-batch in which
+    arrivals pass its deadline (six hours after the pickup day) by more than
+    the disorder allowance.
     """
-    counted = with_arrival_clock(on_time_for_daily(stream)).withWatermark("_arrival", disorder)
+    counted = with_arrival_clock(on_time_for_daily(stream)).withWatermark("_arrival", f"{disorder_seconds} seconds")
     updates = counted.groupBy("trip_date", F.window("_arrival", arrival_window).alias("arrival")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(to_cents("trip_distance")).alias("distance_cents"),
@@ -151,7 +225,14 @@ def start_daily_summary(
         F.max("_deadline").alias("deadline"),
         F.max("received_at").alias("last_arrival"),
     )
-    return _start(updates, paths, "trip_daily_summary", available_now)
+    writer = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(_write_daily(paths, disorder_seconds))
+        .queryName("trip_daily_summary")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_late_quarantine(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -232,28 +313,25 @@ def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def daily_summary_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The daily summary as of the last completed micro-batch.
+    """The daily summary as of the last completed micro-batch, closed or not.
 
-    ``closed`` is true once a report arriving after the date's deadline has
-    been seen, i.e. the date's row can no longer change.
+    ``closed`` is true for dates whose final row has been emitted.
     """
-    updates = spark.read.parquet(paths.updates)
-    latest = _latest(updates, ["trip_date", "arrival"])
-    seen_until = F.max("last_arrival").over(Window.partitionBy())
+    updates = spark.read.schema(_UPDATE_SCHEMA).parquet(paths.updates)
+    closed = closed_days(spark, paths).select("trip_date", F.lit(True).alias("closed"))
     return (
-        latest.groupBy("trip_date")
-        .agg(
-            F.sum("trips").alias("total_trips"),
-            (F.sum("distance_cents") / F.lit(100.0)).alias("total_distance"),
-            (F.sum("fare_cents") / F.lit(100.0)).alias("total_fare"),
-            F.max("deadline").alias("deadline"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
-        .withColumn("closed", F.col("deadline") < seen_until)
-        .select("trip_date", "total_trips", "total_distance", "total_fare", "closed")
+        _daily_totals(updates)
+        .join(closed, "trip_date", "left")
+        .select("trip_date", "total_trips", "total_distance", "total_fare",
+                F.coalesce("closed", F.lit(False)).alias("closed"))
     )
 
 
+def closed_days(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Final rows emitted so far, one per date whose lateness limit has passed."""
+    return _read_before(spark, paths.closed, 2**31 - 1, _CLOSED_SCHEMA).drop("batch_id")
+
+
 def window_counts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Trip counts per (pickup window, zone) as of the last completed micro-batch."""
     updates = spark.read.parquet(paths.updates)

@@ -79,6 +79,15 @@ def test_daily_summary_and_quarantine_partition_the_rows(spark, odd_trips, tmp_p
     )
     got = ts.daily_summary_view(spark, paths).drop("closed")
     assert_same_rows(got.collect(), want.collect())
+    # Each date whose deadline passed an hour before the last arrival was emitted once, with its final totals.
+    closed = ts.closed_days(spark, paths).collect()
+    assert len({r.trip_date for r in closed}) == len(closed)
+    last = odd_trips.agg(F.max("received_at")).first()[0]
+    due = on_time.select(F.col("p").cast("date").alias("trip_date"), deadline.alias("dl")).distinct().filter(
+        F.col("dl") < F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR"))
+    assert {r.trip_date for r in closed} == {r.trip_date for r in due.collect()}
+    final = {r.trip_date: tuple(r)[1:] for r in want.collect()}
+    assert all(tuple(r)[1:] == pytest.approx(final[r.trip_date]) for r in closed)
     late = spark.read.parquet(late_out)
     assert late.columns == odd_trips.columns
     assert late.count() + on_time.count() == cand.count()
