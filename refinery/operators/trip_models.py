@@ -169,39 +169,54 @@ def observed_borough_days(raw: DataFrame, zones: DataFrame, min_share: float = 0
     )
 
 
-def daily_trip_forecast(raw: DataFrame, zones: DataFrame, horizon_days: int = 7) -> DataFrame:
+def daily_trip_forecast(
+    raw: DataFrame,
+    zones: DataFrame,
+    horizon_days: int = 7,
+    train_until=None,
+    recent_days: int = 28,
+    shrink_days: float = 4.0,
+) -> DataFrame:
     """Forecast daily trips per pickup borough for the days after the last observed day.
 
-    Per borough, a linear trend over the day number times a day-of-week
-    factor (the mean ratio of actual to trend on that weekday). Returns
-    borough, forecast_date, forecast_trips (never negative), trend and
-    weekday_factor.
+    Per borough the forecast is a level -- the mean daily trips over the
+    last ``recent_days`` observed days -- times a day-of-week factor. The
+    factor is the weekday's share of trips relative to the level, shrunk
+    toward 1 as if ``shrink_days`` extra days at the level had been seen:
+    (weekday trips + shrink_days * level) / ((weekday days + shrink_days) * level).
+    With no weekly pattern the forecast stays near the level; a pattern
+    seen over several weeks comes through. With ``train_until`` (a date)
+    only the days up to it are used, so a forecast can be checked against
+    the days that followed.
+
+    Returns borough, forecast_date, forecast_trips, level and weekday_factor.
     """
-    days = observed_borough_days(raw, zones).withColumn("t", F.unix_date("pickup_date").cast("double"))
-    fit = days.groupBy("borough").agg(
-        F.regr_slope("trips", "t").alias("slope"),
-        F.regr_intercept("trips", "t").alias("intercept"),
-        F.max("pickup_date").alias("last_day"),
+    days = observed_borough_days(raw, zones)
+    if train_until is not None:
+        days = days.filter(F.col("pickup_date") <= F.lit(train_until))
+    last = F.max("pickup_date").over(Window.partitionBy("borough"))
+    recent = days.withColumn("last_day", last).filter(F.col("pickup_date") > F.date_sub("last_day", recent_days))
+    level = recent.groupBy("borough").agg(F.avg("trips").alias("level"), F.max("last_day").alias("last_day"))
+    weekday = recent.groupBy("borough", F.dayofweek("pickup_date").alias("dow")).agg(
+        F.sum("trips").alias("dow_trips"), F.count(F.lit(1)).alias("dow_days")
     )
-    trend = F.col("intercept") + F.col("slope") * F.col("t")
-    ratios = (
-        days.join(fit, "borough")
-        .withColumn("trend", trend)
-        .groupBy("borough", F.dayofweek("pickup_date").alias("dow"))
-        .agg(F.avg(F.when(F.col("trend") > 0, F.col("trips") / F.col("trend"))).alias("weekday_factor"))
-    )
-    future = fit.select(
-        "borough", "slope", "intercept",
+    future = level.select(
+        "borough", "level",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("forecast_date"),
-    ).withColumn("t", F.unix_date("forecast_date").cast("double")).withColumn("dow", F.dayofweek("forecast_date"))
+    ).withColumn("dow", F.dayofweek("forecast_date"))
+    shrink = F.lit(shrink_days)
+    factor = F.when(
+        F.col("level") > 0,
+        (F.coalesce("dow_trips", F.lit(0.0)) + shrink * F.col("level"))
+        / ((F.coalesce("dow_days", F.lit(0)) + shrink) * F.col("level")),
+    ).otherwise(F.lit(1.0))
     return (
-        future.join(ratios, ["borough", "dow"], "left")
-        .withColumn("trend", trend)
-        .withColumn("weekday_factor", F.coalesce("weekday_factor", F.lit(1.0)))
+        future.join(weekday, ["borough", "dow"], "left")
+        .withColumn("weekday_factor", factor)
         .select(
             "borough", "forecast_date",
-            F.greatest(F.lit(0.0), F.col("trend") * F.col("weekday_factor")).alias("forecast_trips"),
-            "trend", "weekday_factor",
+            (F.col("level") * F.col("weekday_factor")).alias("forecast_trips"),
+            "level", "weekday_factor",
         )
     )
 

@@ -55,3 +55,26 @@ def test_forecast_covers_each_borough_for_a_week(spark, mid_dir):
     assert len(fc) == 7 * len(boroughs)
     assert all(r.forecast_trips >= 0 for r in fc)
     assert min(r.forecast_date for r in fc).isoformat() >= "2020-03-31"
+
+
+def test_forecast_backtest_beats_the_borough_mean(spark, mid_dir):
+    raw = spark.read.parquet(f"{mid_dir}/trip_records_raw.parquet")
+    zones = spark.read.parquet(f"{mid_dir}/taxi_zones.parquet")
+    days = tm.observed_borough_days(raw, zones)
+    last = days.agg(F.max("pickup_date")).first()[0]
+    import datetime as dt
+
+    cut = last - dt.timedelta(days=7)
+    fc = tm.daily_trip_forecast(raw, zones, horizon_days=7, train_until=cut)
+    actual = days.filter(F.col("pickup_date") > F.lit(cut))
+    mean = days.filter(F.col("pickup_date") <= F.lit(cut)).groupBy("borough").agg(F.avg("trips").alias("mean"))
+    joined = (
+        actual.join(fc.withColumnRenamed("forecast_date", "pickup_date"), ["borough", "pickup_date"])
+        .join(mean, "borough")
+        .agg(F.sum(F.abs(F.col("forecast_trips") - F.col("trips"))).alias("model"),
+             F.sum(F.abs(F.col("mean") - F.col("trips"))).alias("naive"),
+             F.count(F.lit(1)).alias("n"))
+        .first()
+    )
+    assert joined.n == actual.count()
+    assert joined.model <= joined.naive * 1.1, (joined.model, joined.naive)
