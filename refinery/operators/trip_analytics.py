@@ -108,9 +108,9 @@ def trip_payment_summary(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         cents_sum("fare_amount").alias("total_fare"),
         cents_sum("tip_amount").alias("total_tip"),
-        (
-            F.sum(F.when(paid, F.coalesce(to_cents("tip_amount"), F.lit(0))))
-            / F.sum(F.when(paid, to_cents("fare_amount")))
+        F.try_divide(
+            F.sum(F.when(paid, F.coalesce(to_cents("tip_amount"), F.lit(0)))),
+            F.sum(F.when(paid, to_cents("fare_amount"))),
         ).alias("tip_rate"),
     )
 

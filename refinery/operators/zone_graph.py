@@ -70,6 +70,8 @@ def zone_flow_rank(
     links = cut_lineage(flows.unionByName(dangling).unionByName(keep))
     ranks = cut_lineage(nodes.select("node", F.lit(1.0).alias("rank")))
     n = ranks.count()
+    if n == 0:
+        return ranks.select(F.col("node").cast("int").alias("location_id"), "rank")
     ranks = cut_lineage(ranks.select("node", F.lit(1.0 / n).alias("rank")))
     small = n <= DEFAULT_BROADCAST_ROWS
     everything = Window.partitionBy()

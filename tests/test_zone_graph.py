@@ -90,3 +90,9 @@ def test_components_match_union_find(spark, mid_dir):
     pairs = [(r.pu_location_id, r.do_location_id) for r in raw.select("pu_location_id", "do_location_id").collect()]
     got = {r.location_id: (r.component, r.size) for r in zg.zone_flow_components(raw).collect()}
     assert got == _components(pairs, 20)
+
+
+def test_empty_trips_give_empty_graph_results(spark):
+    empty = _trips(spark, [])
+    assert zg.zone_flow_rank(empty).count() == 0
+    assert zg.zone_flow_components(empty).count() == 0
