@@ -68,21 +68,41 @@ def approx_distinct_routes_per_day(raw: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_top_pickup_zones(raw: DataFrame, support: float = 0.02) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float, method: str = "exact") -> DataFrame:
+    """Every value of ``column`` held by at least ``support`` of the rows, with its row count.
+
+    ``method='exact'`` counts every value with a map-side combined
+    aggregate: one pass, and the cheapest plan when the column has a small
+    domain (zones, vendors). ``method='sketch'`` suits a high-cardinality
+    column: a one-pass mergeable frequent-items sketch (``freqItems``)
+    returns every value above half the support, plus some false positives
+    -- at most about 2/support candidates, so the candidate list has a proven
+    size bound and is broadcast -- and only those candidates are then
+    counted exactly.
+    """
+    if method == "exact":
+        counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        total = F.sum("rows").over(Window.partitionBy())
+    elif method == "sketch":
+        candidates = df.stat.freqItems([column], support / 2).first()[0]
+        keyed = df.sparkSession.createDataFrame([(c,) for c in candidates], df.select(column).schema)
+        counts = df.join(F.broadcast(keyed), column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        total = F.lit(df.count())
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return counts.filter(F.col("rows") >= F.lit(support) * total).select(column, "rows")
+
+
+def approx_top_pickup_zones(raw: DataFrame, support: float = 0.02, method: str = "exact") -> DataFrame:
     """Every pickup zone holding at least ``support`` of all trips, with its trip count.
 
-    Pickup zones form a small key domain, so the per-zone counts come from a
-    map-side combined aggregate whose shuffled state is one counter per zone
-    and task; that is exact and no larger than a frequent-items sketch with
-    the same guarantee. The total is a window over the per-zone counts.
+    Pickup zones form a small key domain, so by default the counts come
+    from one map-side combined aggregate whose shuffled state is one counter
+    per zone and task -- exact, and no larger than a frequent-items sketch
+    with the same guarantee. ``method='sketch'`` takes the sketch path of
+    ``heavy_hitters``.
     """
-    counts = raw.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy())
-    return (
-        counts.withColumn("total", total)
-        .filter(F.col("est_trips") >= F.lit(support) * F.col("total"))
-        .select("pu_location_id", "est_trips")
-    )
+    return heavy_hitters(raw, "pu_location_id", support, method).withColumnRenamed("rows", "est_trips")
 
 
 def approx_distinct_titles_per_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:

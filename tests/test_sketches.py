@@ -69,11 +69,22 @@ def test_distinct_routes_within_five_percent(spark, mid_dir):
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_top_pickup_zones_meet_the_guarantee(spark, mid_dir):
+@pytest.mark.parametrize("method", ["exact", "sketch"])
+def test_top_pickup_zones_meet_the_guarantee(spark, mid_dir, method):
     raw = spark.read.parquet(f"{mid_dir}/trip_records_raw.parquet")
     n = raw.count()
     exact = {r.pu_location_id: r["count"] for r in raw.groupBy("pu_location_id").count().collect()}
-    got = {r.pu_location_id: r.est_trips for r in sk.approx_top_pickup_zones_query(spark, mid_dir).collect()}
+    got = {r.pu_location_id: r.est_trips for r in sk.approx_top_pickup_zones(raw, method=method).collect()}
     assert {z for z, c in exact.items() if c >= 0.02 * n} <= set(got)
     assert all(exact[z] >= 0.01 * n for z in got)
     assert all(abs(got[z] - exact[z]) <= math.ceil(0.001 * n) for z in got)
+
+
+def test_sketch_heavy_hitters_on_a_wide_key(spark):
+    # Made-up keys: 3 heavy values among 20,000 rare ones.
+    df = spark.range(60_000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(-1)).when(F.col("id") % 10 == 1, F.lit(-2))
+        .when(F.col("id") % 20 == 2, F.lit(-3)).otherwise(F.col("id") % 20_000).alias("k")
+    )
+    got = {r.k: r.rows for r in sk.heavy_hitters(df, "k", 0.02, method="sketch").collect()}
+    assert got == {-1: 6000, -2: 6000, -3: 3000}
