@@ -90,7 +90,11 @@ def heavy_hitters(df: DataFrame, column: str, support: float, method: str = "exa
         total = F.lit(df.count())
     else:
         raise ValueError(f"unknown method {method!r}")
-    return counts.filter(F.col("rows") >= F.lit(support) * total).select(column, "rows")
+    return (
+        counts.withColumn("_total", total)
+        .filter(F.col("rows") >= F.lit(support) * F.col("_total"))
+        .select(column, "rows")
+    )
 
 
 def approx_top_pickup_zones(raw: DataFrame, support: float = 0.02, method: str = "exact") -> DataFrame:
