@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -142,7 +143,7 @@ def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) ->
     """Rows an earlier micro-batch wrote under ``path`` (nothing before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
@@ -176,9 +177,11 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         batch.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
-        earlier = _read_before(spark, paths.progress, batch_id, _PROGRESS_SCHEMA)
         seen = batch.agg(F.max("last_arrival")).first()[0]
+        batch.unpersist()
+        earlier = _read_before(spark, paths.progress, batch_id, _PROGRESS_SCHEMA)
         before = earlier.agg(F.max("seen_until")).first()[0]
         seen_until = max(t for t in (seen, before) if t is not None) if (seen or before) else None
         spark.createDataFrame([(seen_until,)], "seen_until timestamp_ntz").write.mode("overwrite").parquet(
