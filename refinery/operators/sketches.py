@@ -127,3 +127,11 @@ def approx_distinct_routes_per_day_query(spark: SparkSession, tables_dir: str) -
 
 def approx_top_pickup_zones_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_pickup_zones(read_table(spark, tables_dir, TRIP_RECORDS_RAW))
+
+
+# Pickup zones holding at least 2% of all trips, counted exactly.
+APPROX_TOP_PICKUP_ZONES_SQL = """
+SELECT pu_location_id, count(*) AS est_trips
+FROM trip_records_raw GROUP BY pu_location_id
+HAVING count(*) >= 0.02 * (SELECT count(*) FROM trip_records_raw)
+"""

@@ -153,3 +153,23 @@ def zone_flow_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_flow_components_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_flow_components(read_table(spark, tables_dir, TRIP_RECORDS_RAW))
+
+
+# Zone clusters by reachability over links of at least 20 trips (both directions).
+ZONE_FLOW_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT pu_location_id AS n FROM trip_records_raw UNION SELECT do_location_id FROM trip_records_raw),
+pairs AS (
+  SELECT least(pu_location_id, do_location_id) AS a, greatest(pu_location_id, do_location_id) AS b
+  FROM trip_records_raw WHERE pu_location_id <> do_location_id
+  GROUP BY 1, 2 HAVING count(*) >= 20),
+links AS (SELECT a AS s, b AS d FROM pairs UNION SELECT b, a FROM pairs),
+reach(s, d) AS (
+  SELECT n, n FROM nodes
+  UNION
+  SELECT r.s, l.d FROM reach r JOIN links l ON r.d = l.s),
+comp AS (SELECT s AS location_id, min(d) AS component FROM reach GROUP BY s)
+SELECT CAST(location_id AS INTEGER) AS location_id, CAST(component AS INTEGER) AS component,
+  count(*) OVER (PARTITION BY component) AS size
+FROM comp
+"""

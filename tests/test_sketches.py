@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from refinery.operators import sketches as sk
 from refinery.operators.sales_models import staged_sales
 from refinery.operators.trips import with_trip_times
+from tests.compare import assert_matches_sql
 
 
 def _quantile_ok(values: list[float], q: float, got: float) -> bool:
@@ -88,3 +89,9 @@ def test_sketch_heavy_hitters_on_a_wide_key(spark):
     )
     got = {r.k: r.rows for r in sk.heavy_hitters(df, "k", 0.02, method="sketch").collect()}
     assert got == {-1: 6000, -2: 6000, -3: 3000}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_top_pickup_zones_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches_sql(sk.approx_top_pickup_zones_query(spark, d), d, sk.APPROX_TOP_PICKUP_ZONES_SQL)

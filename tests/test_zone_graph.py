@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from refinery.operators import zone_graph as zg
+from tests.compare import assert_matches_sql
 
 
 def _pagerank(pairs: list[tuple[int, int]], d: float = 0.85) -> dict[int, float]:
@@ -96,3 +97,9 @@ def test_empty_trips_give_empty_graph_results(spark):
     empty = _trips(spark, [])
     assert zg.zone_flow_rank(empty).count() == 0
     assert zg.zone_flow_components(empty).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_components_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches_sql(zg.zone_flow_components_query(spark, d), d, zg.ZONE_FLOW_COMPONENTS_SQL)
