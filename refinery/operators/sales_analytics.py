@@ -328,9 +328,6 @@ def sales_delivery_changes(prior_raw: DataFrame, current_raw: DataFrame) -> Data
     )
 
 
-_PARSE_KIND = {"rank": "integer", "year": "year", **{m: "decimal" for m in MEASURE_COLUMNS}}
-
-
 def sales_column_profile(raw: DataFrame) -> DataFrame:
     """One row per delivered column: rows, NULLs, distinct values, unreadable and blank values.
 
