@@ -10,14 +10,18 @@ every task) in update mode. Besides the business key they group on a
 window of the arrival time, which carries the watermark: once the watermark
 passes an arrival window, Spark evicts that window's state, so state stays
 bounded on an endless stream. Each micro-batch's updated rows are written
-to ``<output>/updates/batch_id=<n>`` by ``foreachBatch``; a replayed batch
-overwrites its own folder, so a restart never counts a row twice. The final
-view takes, per key and arrival window, the row of the latest batch and
-adds the arrival windows up.
+by ``foreachBatch`` under a folder named by its batch id (the daily summary
+also by pickup date); a replayed batch overwrites its own folders, so a
+restart never counts a row twice. The final view takes, per key and arrival
+window, the row of the latest batch and adds the arrival windows up. The
+daily summary's sink also emits each date's final row once, reading only
+the previous batch's bookkeeping and the dates it closes, so its per-batch
+work does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -47,9 +51,13 @@ def trip_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
 
 # ---------------------------------------------------------------- lateness rules
 
+# How long after its pickup day ends a report still counts for that day.
+DAILY_LATENESS = dt.timedelta(hours=6)
+
+
 def daily_deadline(pickup_date) -> F.Column:
     """Midnight ending the pickup date plus six hours, as TIMESTAMP_NTZ."""
-    return F.date_add(pickup_date, 1).cast("timestamp_ntz") + F.expr("INTERVAL 6 HOURS")
+    return F.date_add(pickup_date, 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {DAILY_LATENESS.seconds // 3600} HOURS")
 
 
 def daily_candidates(stream: DataFrame) -> DataFrame:
@@ -113,8 +121,12 @@ class StreamPaths:
         return f"{self.output.rstrip('/')}/updates"
 
     @property
-    def progress(self) -> str:
-        return f"{self.output.rstrip('/')}/progress"
+    def clock(self) -> str:
+        return f"{self.output.rstrip('/')}/clock"
+
+    @property
+    def open(self) -> str:
+        return f"{self.output.rstrip('/')}/open"
 
     @property
     def closed(self) -> str:
@@ -140,18 +152,27 @@ def _start(updates: DataFrame, paths: StreamPaths, name: str, available_now: boo
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows an earlier micro-batch wrote under ``path`` (nothing before the first batch)."""
+    """Rows earlier micro-batches wrote under ``path`` (nothing before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
+def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One batch's folder, or nothing when that batch wrote none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 _UPDATE_SCHEMA = (
-    "trip_date date, arrival struct<start: timestamp, end: timestamp>, trips bigint, "
-    "distance_cents bigint, fare_cents bigint, deadline timestamp_ntz, last_arrival timestamp_ntz, batch_id int"
+    "arrival struct<start: timestamp, end: timestamp>, trips bigint, distance_cents bigint, fare_cents bigint, "
+    "deadline timestamp_ntz, last_arrival timestamp_ntz, trip_date date, batch_id int"
 )
-_PROGRESS_SCHEMA = "seen_until timestamp_ntz, batch_id int"
+_CLOCK_SCHEMA = "seen_until timestamp_ntz"
+_OPEN_SCHEMA = "trip_date date"
 _CLOSED_SCHEMA = (
     "trip_date date, total_trips bigint, total_distance double, total_fare double, batch_id int"
 )
@@ -169,37 +190,55 @@ def _daily_totals(updates: DataFrame) -> DataFrame:
 
 
 def _write_daily(paths: StreamPaths, disorder_seconds: int):
-    """The daily summary's sink: updates, the arrival clock, and dates that just closed.
+    """The daily summary's sink: updates, the arrival clock, open dates and dates that just closed.
 
-    Everything a batch writes sits under its own ``batch_id`` folder and it
-    reads only folders of earlier batches, so a replayed batch rewrites the
-    same rows.
+    Per micro-batch ``n`` it writes, each under its own folder so that a
+    replayed batch rewrites exactly the same files:
+
+    * ``updates/trip_date=<d>/batch_id=<n>``: the changed partial totals,
+    * ``clock/batch_id=<n>``: the latest arrival time seen so far,
+    * ``open/batch_id=<n>``: dates with counted reports that have not closed,
+    * ``closed/batch_id=<n>``: the final row of each date that closed now.
+
+    It reads only batch ``n - 1``'s clock and open list and the update
+    folders of the dates it closes, so the work per batch stays the same
+    however long the stream has run.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trip_date", "batch_id").parquet(paths.updates)
+        )
+        touched = [r.trip_date for r in batch.select("trip_date").distinct().collect()]
         seen = batch.agg(F.max("last_arrival")).first()[0]
         batch.unpersist()
-        earlier = _read_before(spark, paths.progress, batch_id, _PROGRESS_SCHEMA)
-        before = earlier.agg(F.max("seen_until")).first()[0]
-        seen_until = max(t for t in (seen, before) if t is not None) if (seen or before) else None
-        spark.createDataFrame([(seen_until,)], "seen_until timestamp_ntz").write.mode("overwrite").parquet(
-            f"{paths.progress}/batch_id={batch_id}"
-        )
-        if seen_until is None:
-            return
-        updates = spark.read.schema(_UPDATE_SCHEMA).parquet(paths.updates).filter(F.col("batch_id") <= batch_id)
-        clock = F.lit(seen_until.isoformat(sep=" ")).cast("timestamp_ntz")
-        limit = clock - F.expr(f"INTERVAL {disorder_seconds} SECONDS")
-        already = _read_before(spark, paths.closed, batch_id, _CLOSED_SCHEMA).select("trip_date")
-        newly = (
-            _daily_totals(updates)
-            .filter(F.col("deadline") < limit)
-            .join(already, "trip_date", "left_anti")
-            .drop("deadline")
-        )
-        newly.write.mode("overwrite").parquet(f"{paths.closed}/batch_id={batch_id}")
+
+        before = _read_folder(spark, f"{paths.clock}/batch_id={batch_id - 1}", _CLOCK_SCHEMA).first()
+        clock = max([t for t in (seen, before[0] if before else None) if t is not None], default=None)
+        spark.createDataFrame([(clock,)], _CLOCK_SCHEMA).write.mode("overwrite").parquet(f"{paths.clock}/batch_id={batch_id}")
+
+        still_open = {r.trip_date for r in _read_folder(spark, f"{paths.open}/batch_id={batch_id - 1}", _OPEN_SCHEMA).collect()}
+        still_open |= set(touched)
+        closing = []
+        if clock is not None:
+            limit = clock - dt.timedelta(seconds=disorder_seconds) - DAILY_LATENESS - dt.timedelta(days=1)
+            closing = sorted(d for d in still_open if dt.datetime.combine(d, dt.time()) < limit)
+        if closing:
+            folders = [f"{paths.updates}/trip_date={d.isoformat()}" for d in closing]
+            updates = (
+                spark.read.schema(_UPDATE_SCHEMA).option("basePath", paths.updates).parquet(*folders)
+                .filter(F.col("batch_id") <= batch_id)
+            )
+            (
+                _daily_totals(updates).drop("deadline")
+                .write.mode("overwrite").parquet(f"{paths.closed}/batch_id={batch_id}")
+            )
+        spark.createDataFrame([(d,) for d in sorted(still_open - set(closing))], _OPEN_SCHEMA).write.mode(
+            "overwrite"
+        ).parquet(f"{paths.open}/batch_id={batch_id}")
 
     return write
 
