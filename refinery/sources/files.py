@@ -72,14 +72,16 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reject_hidden_gzip(spark: SparkSession, path: str) -> None:
-    """Raise when a file under ``path`` holds gzip bytes but lacks a ``.gz`` name.
+    """Raise when a file under ``path`` holds gzip bytes but lacks a ``.gz`` name (lower case).
 
     Such a file would otherwise be parsed as text and yield garbage rows
     without any error. Only files without a ``.gz`` name are opened, and
     only their first two bytes are compared.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    suspects = files.filter(~F.lower("path").endswith(".gz"))
+    # Only the exact lower-case suffix selects the gzip codec when Spark reads a
+    # file, so gzip bytes under ``.GZ`` are rejected here too.
+    suspects = files.filter(~F.col("path").endswith(".gz"))
     bad = suspects.filter(F.substring("content", 1, 2) == F.lit(GZIP_MAGIC)).select("path").limit(20).collect()
     if bad:
         names = ", ".join(r.path for r in bad)
@@ -169,7 +171,7 @@ def zip_csv_scan(
 
     archives = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
+        .option("pathGlobFilter", "*.[zZ][iI][pP]")
         .option("recursiveFileLookup", "true")
         .load(path)
         .select("content")

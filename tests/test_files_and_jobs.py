@@ -113,7 +113,7 @@ def test_zip_members_give_the_same_rows(spark, tmp_path):
         "README.txt": "made-up readme, not data",
         "cover.png": "\x89PNG not really",
     })
-    _zip(tmp_path / "d" / "two.zip", {"nested/sales_b.CSV": "\n".join([HEADER, *LINES[5:]]) + "\n"})
+    _zip(tmp_path / "d" / "two.ZIP", {"nested/sales_b.CSV": "\n".join([HEADER, *LINES[5:]]) + "\n"})
     got = fs.zip_csv_scan(spark, str(tmp_path / "d"), HEADER.split(",")).collect()
     _write(tmp_path / "plain" / "s.csv", SALES_CSV)
     assert_same_rows(got, _raw_rows(spark, str(tmp_path / "plain")))
@@ -143,9 +143,10 @@ def test_gzip_files_give_the_same_rows(spark, tmp_path):
     assert_same_rows(got.collect(), _raw_rows(spark, str(tmp_path / "plain")))
 
 
-def test_gzip_bytes_under_a_csv_name_are_rejected(spark, tmp_path):
+@pytest.mark.parametrize("name", ["trips.csv", "trips.CSV.GZ"])
+def test_gzip_bytes_under_a_csv_name_are_rejected(spark, tmp_path, name):
     os.makedirs(tmp_path / "gz")
-    with open(tmp_path / "gz" / "trips.csv", "wb") as fh:
+    with open(tmp_path / "gz" / name, "wb") as fh:
         fh.write(gzip.compress(SALES_CSV.encode()))
     with pytest.raises(ValueError, match="gzip data without a .gz"):
         fs.gzip_csv_scan(spark, str(tmp_path / "gz"))
