@@ -19,10 +19,11 @@ from refinery.sources.tables import TRIP_RECORDS_RAW, read_table
 
 
 def zone_nodes(raw: DataFrame) -> DataFrame:
-    """Every zone id seen as a pickup or a dropoff."""
+    """Every zone id seen as a pickup or a dropoff (a missing id is not a zone)."""
     return (
         raw.select(F.col("pu_location_id").alias("node"))
         .union(raw.select(F.col("do_location_id").alias("node")))
+        .filter(F.col("node").isNotNull())
         .distinct()
     )
 
@@ -30,7 +31,7 @@ def zone_nodes(raw: DataFrame) -> DataFrame:
 def flow_edges(raw: DataFrame) -> DataFrame:
     """Directed edges (src, dst, w): trips from src to dst, self-loops dropped."""
     return (
-        raw.filter(F.col("pu_location_id") != F.col("do_location_id"))
+        raw.filter(F.col("pu_location_id") != F.col("do_location_id"))  # also drops NULL ids
         .groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )

@@ -220,12 +220,21 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
         clock = max([t for t in (seen, before[0] if before else None) if t is not None], default=None)
         spark.createDataFrame([(clock,)], _CLOCK_SCHEMA).write.mode("overwrite").parquet(f"{paths.clock}/batch_id={batch_id}")
 
+        def closes_before(moment):
+            """Dates whose final row is due once arrivals have reached ``moment``."""
+            cut = moment - dt.timedelta(seconds=disorder_seconds) - DAILY_LATENESS - dt.timedelta(days=1)
+            return lambda d: dt.datetime.combine(d, dt.time()) < cut
+
         still_open = {r.trip_date for r in _read_folder(spark, f"{paths.open}/batch_id={batch_id - 1}", _OPEN_SCHEMA).collect()}
-        still_open |= set(touched)
+        # A date whose limit had already passed before this batch was closed then
+        # (or is only touched by reports later than the disorder allowance):
+        # it is never opened again, so its final row is emitted once.
+        earlier_due = closes_before(before[0]) if before and before[0] is not None else (lambda d: False)
+        still_open |= {d for d in touched if not earlier_due(d)}
         closing = []
         if clock is not None:
-            limit = clock - dt.timedelta(seconds=disorder_seconds) - DAILY_LATENESS - dt.timedelta(days=1)
-            closing = sorted(d for d in still_open if dt.datetime.combine(d, dt.time()) < limit)
+            due = closes_before(clock)
+            closing = sorted(d for d in still_open if due(d))
         if closing:
             folders = [f"{paths.updates}/trip_date={d.isoformat()}" for d in closing]
             updates = (
@@ -247,7 +256,7 @@ def start_daily_summary(
     stream: DataFrame,
     paths: StreamPaths,
     disorder_seconds: int = 3600,
-    arrival_window: str = "1 day",
+    arrival_window: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming daily trip summary (trips, distance and fare per pickup date).

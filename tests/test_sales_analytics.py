@@ -88,3 +88,13 @@ def test_quality_report_on_empty_models(spark):
     staged = spark.createDataFrame([], "rank bigint, name string, platform string, year bigint, global_sales double")
     rows = q.sales_quality_report(staged, staged.select("year")).collect()
     assert len(rows) == 7 and all(r.failures == 0 and r.passed for r in rows)
+
+
+def test_quality_report_rows_follow_declaration_order(spark, small_dir):
+    rows = [(r.model, r.column_name, r.check_name) for r in q.sales_quality_report_query(spark, small_dir).collect()]
+    assert rows == [
+        ("stg_game_sales", "rank", "not_null"), ("stg_game_sales", "name", "not_null"),
+        ("stg_game_sales", "platform", "not_null"), ("stg_game_sales", "year", "not_null"),
+        ("stg_game_sales", "global_sales", "not_null"), ("stg_game_sales", "rank", "unique"),
+        ("fact_game_summary", "year", "not_null"),
+    ]

@@ -3,6 +3,7 @@ against batch computations of the same rules."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -123,3 +124,22 @@ def test_sales_file_ingest_processes_each_file_once(spark, odd_dir, tmp_path):
     _land(parts[3:], src, fmt="csv")
     _run(sf.start_sales_file_ingest(spark, src, out, ck))
     assert_same_rows(spark.read.parquet(out).collect(), clean_sales(raw).collect())
+
+
+def test_a_closed_date_is_never_emitted_twice(spark, tmp_path):
+    # Made-up reports: the first file pushes arrivals past 2020-03-01's limit,
+    # the second brings a report for that date that arrived long before.
+    schema = ts.TRIP_RECORD_SCHEMA
+    row = lambda pu, recv: (1, pu, pu, "N", 1, 10, 20, 1, 1.0, 5.0, 0.0, 6.0, 1, dt.datetime.fromisoformat(recv))
+    first = spark.createDataFrame([row("2020-03-01 10:00:00", "2020-03-01 10:30:00"),
+                                   row("2020-03-02 10:00:00", "2020-03-02 10:00:00")], schema)
+    second = spark.createDataFrame([row("2020-03-01 23:00:00", "2020-03-02 05:50:00")], schema)
+    src = str(tmp_path / "incoming")
+    paths = ts.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    _land([first], src)
+    _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
+    _land([second], src + "_b")
+    os.rename(next(f"{src}_b/{p}" for p in os.listdir(src + "_b") if p.startswith("batch-")), f"{src}/late-arrival.parquet")
+    _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
+    closed = [r.trip_date.isoformat() for r in ts.closed_days(spark, paths).collect()]
+    assert closed.count("2020-03-01") == 1

@@ -103,3 +103,12 @@ def test_empty_trips_give_empty_graph_results(spark):
 def test_components_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_matches_sql(zg.zone_flow_components_query(spark, d), d, zg.ZONE_FLOW_COMPONENTS_SQL)
+
+
+def test_missing_zone_ids_are_not_nodes(spark):
+    pairs = TOY + [(None, 1), (2, None), (None, None)]
+    got = {r.location_id: r.rank for r in zg.zone_flow_rank(_trips(spark, pairs)).collect()}
+    assert None not in got and sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+    assert got == pytest.approx(_pagerank(TOY), rel=1e-8)
+    comps = {r.location_id for r in zg.zone_flow_components(_trips(spark, pairs * 20)).collect()}
+    assert None not in comps
