@@ -21,6 +21,8 @@ from refinery.sources.tables import TRIP_RECORDS_RAW, read_table
 DISTINCT_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# The smallest support Spark's frequent-items sketch accepts.
+MIN_SKETCH_SUPPORT = 1e-4
 
 
 def approx_distinct_titles_per_year(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -78,15 +80,20 @@ def heavy_hitters(df: DataFrame, column: str, support: float, method: str = "exa
     returns every value above half the support, plus some false positives
     -- at most about 2/support candidates, so the candidate list has a proven
     size bound and is broadcast -- and only those candidates are then
-    counted exactly.
+    counted exactly (NULL included, matched null-safely). Below the
+    smallest support the sketch accepts, the exact path is used.
     """
+    if method == "sketch" and support / 2 < MIN_SKETCH_SUPPORT:
+        method = "exact"
     if method == "exact":
         counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
         total = F.sum("rows").over(Window.partitionBy())
     elif method == "sketch":
         candidates = df.stat.freqItems([column], support / 2).first()[0]
         keyed = df.sparkSession.createDataFrame([(c,) for c in candidates], df.select(column).schema)
-        counts = df.join(F.broadcast(keyed), column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        keyed = keyed.withColumnRenamed(column, "_candidate")
+        matched = df.join(F.broadcast(keyed), df[column].eqNullSafe(keyed["_candidate"]), "left_semi")
+        counts = matched.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
         total = F.lit(df.count())
     else:
         raise ValueError(f"unknown method {method!r}")

@@ -134,10 +134,10 @@ def holdout_auc(scored: DataFrame) -> float:
 def observed_borough_days(raw: DataFrame, zones: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Trips per (borough, pickup date) over the observed days, zero-filled.
 
-    Observed days are those with at least ``min_share`` of the busiest
-    day's trips, which leaves out stray dates (clock errors years away)
-    that would otherwise stretch the calendar. Every borough gets a row for
-    every day between the first and last observed day.
+    The calendar runs from the first to the last day holding at least
+    ``min_share`` of the busiest day's trips, which keeps stray dates (clock
+    errors years away) from stretching it. Every borough gets a row for
+    every day of that span, with its real count (also on a quiet day).
     """
     per_zone = (
         with_trip_times(raw)
@@ -164,7 +164,7 @@ def observed_borough_days(raw: DataFrame, zones: DataFrame, min_share: float = 0
         F.min("first").over(everything).alias("first"),
         F.max("last").over(everything).alias("last"),
     ).select("borough", F.explode(F.sequence("first", "last")).alias("pickup_date"))
-    return calendar.join(kept, ["borough", "pickup_date"], "left").select(
+    return calendar.join(per_day, ["borough", "pickup_date"], "left").select(
         "borough", "pickup_date", F.coalesce("trips", F.lit(0)).cast("double").alias("trips")
     )
 

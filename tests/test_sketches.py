@@ -95,3 +95,13 @@ def test_sketch_heavy_hitters_on_a_wide_key(spark):
 def test_top_pickup_zones_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_matches_sql(sk.approx_top_pickup_zones_query(spark, d), d, sk.APPROX_TOP_PICKUP_ZONES_SQL)
+
+
+def test_sketch_and_exact_agree_with_a_heavy_null(spark):
+    # Made-up keys: NULL holds a third of the rows.
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 7).alias("k"))
+    exact = sorted(map(tuple, sk.heavy_hitters(df, "k", 0.05, "exact").collect()), key=repr)
+    sketch = sorted(map(tuple, sk.heavy_hitters(df, "k", 0.05, "sketch").collect()), key=repr)
+    assert exact == sketch and (None, 1000) in exact
+    tiny = sk.heavy_hitters(df, "k", 1e-5, "sketch").count()
+    assert tiny == 8
