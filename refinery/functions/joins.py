@@ -18,9 +18,13 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The count is one cheap job over the lookup side only; ``limit`` stops it
-    as soon as the bound is exceeded, so an unexpectedly large table costs at
-    most ``max_rows + 1`` rows of work before falling back to a shuffle join.
+    Meant for lookup tables read from storage (a zone list): the count is
+    one cheap job over the lookup side only, and ``limit`` stops it as soon
+    as the bound is exceeded, so an unexpectedly large table costs at most
+    ``max_rows + 1`` rows of work before falling back to a shuffle join. On
+    a frame derived from a large table the count would compute it once more,
+    so such frames are left to the planner, whose adaptive execution
+    broadcasts them from their measured size.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

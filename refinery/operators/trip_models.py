@@ -156,7 +156,7 @@ def observed_borough_days(raw: DataFrame, zones: DataFrame, min_share: float = 0
         .filter(F.col("day_trips") >= F.lit(min_share) * F.col("busiest"))
         .select("pickup_date")
     )
-    kept = per_day.join(broadcast_if_bounded(kept_days), "pickup_date")
+    kept = per_day.join(kept_days, "pickup_date")
     everything = Window.partitionBy()
     spans = kept.groupBy("borough").agg(F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last"))
     calendar = spans.select(

@@ -63,4 +63,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
+    if not __package__:
+        # Run as a file (``spark-submit refinery/plans/cli.py``): make the
+        # checkout that holds the package importable.
+        from pathlib import Path
+
+        sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
     sys.exit(main())
