@@ -372,7 +372,7 @@ def publisher_name_variants(raw: DataFrame) -> DataFrame:
         raw.filter(publisher.isNotNull())
         .groupBy(publisher.alias("variant"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("normalized", F.lower(F.regexp_replace("variant", r"(?U)^\s+|\s+$", "")))
+        .withColumn("normalized", fold_spelling(F.col("variant")))
     )
     return (
         spellings.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("normalized")))
@@ -381,6 +381,22 @@ def publisher_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def fold_spelling(c) -> "F.Column":
+    """Text with surrounding white space removed and letters lower-cased (NULL stays NULL)."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+
+def sales_genre_spelling_totals(staged: DataFrame) -> DataFrame:
+    """Rows and global sales per genre after folding spellings that differ only in
+    case or surrounding white space (``ACTION``, ``action `` and ``Action`` are one
+    genre), with the number of spellings folded together."""
+    return staged.groupBy(fold_spelling(F.col("genre")).alias("genre")).agg(
+        F.count_distinct("genre").alias("spellings"),
+        F.count(F.lit(1)).alias("num_games"),
+        F.sum("global_sales").alias("total_global_sales"),
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,6 +475,10 @@ def sales_column_profile_query(spark, tables_dir):
     return sales_column_profile(_raw(spark, tables_dir))
 
 
+def sales_genre_spelling_totals_query(spark, tables_dir):
+    return sales_genre_spelling_totals(_staged(spark, tables_dir))
+
+
 def publisher_name_variants_query(spark, tables_dir):
     return publisher_name_variants(_raw(spark, tables_dir))
 
@@ -662,3 +682,10 @@ WITH s AS (SELECT publisher AS variant, count(*) AS "rows",
 v AS (SELECT *, count(*) OVER (PARTITION BY normalized) AS variants FROM s)
 SELECT normalized, variant, "rows", variants FROM v WHERE variants >= 2
 """
+
+# Genre totals with case and white-space variants folded together.
+SALES_GENRE_SPELLING_TOTALS_SQL = f"""
+SELECT lower(regexp_replace(genre, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS genre,
+  count(DISTINCT genre) AS spellings, count(*) AS num_games, sum(global_sales) AS total_global_sales
+FROM {_STAGED} GROUP BY 1
+"""

@@ -276,6 +276,24 @@ def top_pickup_zones_per_day(raw: DataFrame, zones: DataFrame, k: int = 5) -> Da
     )
 
 
+def trip_zone_coverage(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups and dropoffs per zone, for every zone of the lookup and every id seen in trips.
+
+    Zones of the lookup without trips show 0 and 0; ids found in trips but
+    missing from the lookup show NULL names. Both counts are map-side
+    combined aggregates, so the joins run on at most one row per zone.
+    """
+    pickups = raw.groupBy(F.col("pu_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("pickups"))
+    dropoffs = raw.groupBy(F.col("do_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("dropoffs"))
+    seen = pickups.join(dropoffs, "location_id", "full_outer")
+    named = zones.select("location_id", "zone", "borough").join(seen, "location_id", "full_outer")
+    return named.select(
+        F.col("location_id").cast("int").alias("location_id"), "zone", "borough",
+        F.coalesce("pickups", F.lit(0)).alias("pickups"),
+        F.coalesce("dropoffs", F.lit(0)).alias("dropoffs"),
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,6 +368,10 @@ def trip_exact_duplicates_query(spark, tables_dir):
     return trip_exact_duplicates(_raw(spark, tables_dir))
 
 
+def trip_zone_coverage_query(spark, tables_dir):
+    return trip_zone_coverage(_raw(spark, tables_dir), _zones(spark, tables_dir))
+
+
 def top_pickup_zones_per_day_query(spark, tables_dir):
     return top_pickup_zones_per_day(_raw(spark, tables_dir), _zones(spark, tables_dir))
 
@@ -495,3 +517,14 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY pickup_date ORDER BY trips
 SELECT pickup_date, pos, r.pu_location_id, z.zone, z.borough, trips
 FROM r LEFT JOIN taxi_zones z ON r.pu_location_id = z.location_id WHERE pos <= 5
 """
+
+# Pickups and dropoffs per zone, zones without trips included.
+TRIP_ZONE_COVERAGE_SQL = """
+WITH p AS (SELECT pu_location_id AS location_id, count(*) AS pickups FROM trip_records_raw GROUP BY 1),
+d AS (SELECT do_location_id AS location_id, count(*) AS dropoffs FROM trip_records_raw GROUP BY 1),
+s AS (SELECT coalesce(p.location_id, d.location_id) AS location_id, pickups, dropoffs
+      FROM p FULL OUTER JOIN d ON p.location_id = d.location_id)
+SELECT CAST(coalesce(z.location_id, s.location_id) AS INTEGER) AS location_id, z.zone, z.borough,
+  coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs
+FROM taxi_zones z FULL OUTER JOIN s ON z.location_id = s.location_id
+"""

@@ -28,6 +28,7 @@ CASES = {
     "sales_delivery_changes": (sa.sales_delivery_changes_query, sa.SALES_DELIVERY_CHANGES_SQL),
     "sales_column_profile": (sa.sales_column_profile_query, sa.SALES_COLUMN_PROFILE_SQL),
     "publisher_name_variants": (sa.publisher_name_variants_query, sa.PUBLISHER_NAME_VARIANTS_SQL),
+    "sales_genre_spelling_totals": (sa.sales_genre_spelling_totals_query, sa.SALES_GENRE_SPELLING_TOTALS_SQL),
     "sales_rejected_rows": (sa.sales_rejected_rows_query, sc.REJECTED_SALES_SQL),
     "sales_null_violations": (q.sales_null_violations_query, q.SALES_NULL_VIOLATIONS_SQL),
     "rank_duplicates": (q.rank_duplicates_query, q.RANK_DUPLICATES_SQL),
@@ -98,3 +99,13 @@ def test_quality_report_rows_follow_declaration_order(spark, small_dir):
         ("stg_game_sales", "global_sales", "not_null"), ("stg_game_sales", "rank", "unique"),
         ("fact_game_summary", "year", "not_null"),
     ]
+
+
+def test_genre_spellings_fold_case_and_spaces(spark):
+    staged = spark.createDataFrame(
+        [("Action", 1.0), ("ACTION", 2.0), ("action ", 3.0), ("Puzzle", 4.0), (None, 5.0)],
+        "genre string, global_sales double",
+    )
+    got = {r.genre: (r.spellings, r.num_games, r.total_global_sales)
+           for r in sa.sales_genre_spelling_totals(staged).collect()}
+    assert got == {"action": (3, 3, 6.0), "puzzle": (1, 1, 4.0), None: (0, 1, 5.0)}
