@@ -115,6 +115,23 @@ def genre_platform_matrix(staged: DataFrame) -> DataFrame:
     return totals.groupBy("genre").pivot("platform").agg(F.first("total"))
 
 
+def publisher_year_share(staged: DataFrame) -> DataFrame:
+    """Each publisher's share of its release year's global sales.
+
+    Totals per (year, publisher) skip NULLs (all-NULL counts as 0); the year
+    total is a window over those per-publisher rows, never over the sales
+    rows. The share is NULL when the year's total is 0.
+    """
+    totals = staged.groupBy("year", "publisher").agg(
+        F.coalesce(F.sum("global_sales"), F.lit(0.0)).alias("total_global_sales")
+    )
+    year_total = F.sum("total_global_sales").over(Window.partitionBy("year"))
+    return totals.withColumn("_year_total", year_total).select(
+        "year", "publisher", "total_global_sales",
+        F.when(F.col("_year_total") != 0, F.col("total_global_sales") / F.col("_year_total")).alias("share"),
+    )
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_titles_per_year(staged: DataFrame, k: int = 10) -> DataFrame:
@@ -431,6 +448,10 @@ def genre_platform_matrix_query(spark, tables_dir):
     return genre_platform_matrix(_staged(spark, tables_dir))
 
 
+def publisher_year_share_query(spark, tables_dir):
+    return publisher_year_share(_staged(spark, tables_dir))
+
+
 def top_titles_per_year_query(spark, tables_dir):
     return top_titles_per_year(_staged(spark, tables_dir))
 
@@ -689,3 +710,13 @@ SELECT lower(regexp_replace(genre, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))
   count(DISTINCT genre) AS spellings, count(*) AS num_games, sum(global_sales) AS total_global_sales
 FROM {_STAGED} GROUP BY 1
 """
+
+# Each publisher's share of its year's global sales.
+PUBLISHER_YEAR_SHARE_SQL = f"""
+WITH t AS (SELECT "year", publisher, coalesce(sum(global_sales), 0) AS total_global_sales
+           FROM {_STAGED} GROUP BY ALL)
+SELECT "year", publisher, total_global_sales,
+  CASE WHEN sum(total_global_sales) OVER (PARTITION BY "year") <> 0
+       THEN total_global_sales / sum(total_global_sales) OVER (PARTITION BY "year") END AS share
+FROM t
+"""

@@ -14,6 +14,7 @@ CASES = {
     "genre_year_sales": (sa.genre_year_sales_query, sa.GENRE_YEAR_SALES_SQL),
     "platform_year_sales": (sa.platform_year_sales_query, sa.PLATFORM_YEAR_SALES_SQL),
     "publisher_sales_totals": (sa.publisher_sales_totals_query, sa.PUBLISHER_SALES_TOTALS_SQL),
+    "publisher_year_share": (sa.publisher_year_share_query, sa.PUBLISHER_YEAR_SHARE_SQL),
     "regional_share_by_genre": (sa.regional_share_by_genre_query, sa.REGIONAL_SHARE_BY_GENRE_SQL),
     "sales_rollup_genre_platform": (sa.sales_rollup_genre_platform_query, sa.SALES_ROLLUP_GENRE_PLATFORM_SQL),
     "top_titles_per_year": (sa.top_titles_per_year_query, sa.TOP_TITLES_PER_YEAR_SQL),
@@ -109,3 +110,9 @@ def test_genre_spellings_fold_case_and_spaces(spark):
     got = {r.genre: (r.spellings, r.num_games, r.total_global_sales)
            for r in sa.sales_genre_spelling_totals(staged).collect()}
     assert got == {"action": (3, 3, 6.0), "puzzle": (1, 1, 4.0), None: (0, 1, 5.0)}
+
+
+def test_publisher_shares_add_up_per_year(spark, odd_dir):
+    shares = sa.publisher_year_share_query(spark, odd_dir)
+    sums = shares.groupBy("year").agg({"share": "sum"}).collect()
+    assert all(r[1] is None or abs(r[1] - 1.0) < 1e-9 for r in sums)
