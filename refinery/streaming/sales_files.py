@@ -14,14 +14,16 @@ from refinery.operators.sales_cleaning import SALES_COLUMNS, clean_sales
 from refinery.sources.files import CSV_READ_OPTIONS, text_schema
 
 
-def sales_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, columns=SALES_COLUMNS) -> DataFrame:
-    """A stream of delivered sales rows, every column text, from CSV files landing in ``folder``."""
-    return (
-        spark.readStream.options(**CSV_READ_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .schema(text_schema(columns))
-        .csv(folder)
-    )
+def sales_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, columns=SALES_COLUMNS) -> DataFrame:
+    """A stream of delivered sales rows, every column text, from CSV files landing in ``folder``.
+
+    Each micro-batch takes every new file by default; ``files_per_batch``
+    caps that.
+    """
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(text_schema(columns))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.csv(folder)
 
 
 def start_sales_file_ingest(
@@ -29,7 +31,7 @@ def start_sales_file_ingest(
     folder: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the cleaned rows of each new CSV file in ``folder`` to the Parquet dataset ``output``."""

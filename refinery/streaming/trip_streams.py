@@ -40,13 +40,17 @@ TRIP_RECORD_SCHEMA = (
 )
 
 
-def trip_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of trip reports from Parquet files landing under ``path``, oldest files first."""
-    return (
-        spark.readStream.schema(TRIP_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def trip_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of trip reports from Parquet files landing under ``path``, oldest files first.
+
+    By default each micro-batch takes every file that has landed since the
+    last one; ``files_per_batch`` caps that (a replay of history in arrival
+    order uses 1). Results do not depend on where batches are cut.
+    """
+    reader = spark.readStream.schema(TRIP_RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 # ---------------------------------------------------------------- lateness rules

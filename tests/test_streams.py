@@ -143,3 +143,15 @@ def test_a_closed_date_is_never_emitted_twice(spark, tmp_path):
     _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
     closed = [r.trip_date.isoformat() for r in ts.closed_days(spark, paths).collect()]
     assert closed.count("2020-03-01") == 1
+
+
+def test_results_do_not_depend_on_batch_boundaries(spark, odd_trips, tmp_path):
+    frames = _chunks_in_order(odd_trips, "received_at", 6)
+    views = []
+    for label, per_batch in (("one", 1), ("all", None)):
+        src = str(tmp_path / f"in_{label}")
+        _land(frames, src)
+        paths = ts.StreamPaths(str(tmp_path / f"out_{label}"), str(tmp_path / f"ck_{label}"))
+        _run(ts.start_window_counts(ts.trip_file_stream(spark, src, files_per_batch=per_batch), paths))
+        views.append(ts.window_counts_view(spark, paths).collect())
+    assert_same_rows(views[0], views[1])
