@@ -276,6 +276,23 @@ def top_pickup_zones_per_day(raw: DataFrame, zones: DataFrame, k: int = 5) -> Da
     )
 
 
+def trip_zone_hour_profile(raw: DataFrame) -> DataFrame:
+    """Per pickup zone, the share of its trips (with a readable pickup time) in each hour of the day.
+
+    Counts per (zone, hour) come from a map-side combined aggregate; the
+    zone total is a window over those at most 24 rows per zone, so the
+    shares of a zone add to 1 and a busy zone never lands in one task.
+    """
+    counts = (
+        with_trip_times(raw)
+        .filter(F.col("pickup_ts").isNotNull())
+        .groupBy("pu_location_id", F.hour("pickup_ts").alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    zone_total = F.sum("trips").over(Window.partitionBy("pu_location_id"))
+    return counts.withColumn("share", F.col("trips") / zone_total)
+
+
 def trip_zone_coverage(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone, for every zone of the lookup and every id seen in trips.
 
@@ -368,6 +385,10 @@ def trip_exact_duplicates_query(spark, tables_dir):
     return trip_exact_duplicates(_raw(spark, tables_dir))
 
 
+def trip_zone_hour_profile_query(spark, tables_dir):
+    return trip_zone_hour_profile(_raw(spark, tables_dir))
+
+
 def trip_zone_coverage_query(spark, tables_dir):
     return trip_zone_coverage(_raw(spark, tables_dir), _zones(spark, tables_dir))
 
@@ -528,3 +549,11 @@ SELECT CAST(coalesce(z.location_id, s.location_id) AS INTEGER) AS location_id, z
   coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs
 FROM taxi_zones z FULL OUTER JOIN s ON z.location_id = s.location_id
 """
+
+# Hour-of-day shares of each pickup zone's trips.
+TRIP_ZONE_HOUR_PROFILE_SQL = f"""
+WITH c AS (SELECT pu_location_id, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, count(*) AS trips
+           FROM {_TIMED} WHERE pickup_ts IS NOT NULL GROUP BY 1, 2)
+SELECT pu_location_id, pickup_hour, trips, trips / sum(trips) OVER (PARTITION BY pu_location_id) AS share
+FROM c
+"""

@@ -32,6 +32,7 @@ CASES = {
     "trip_exact_duplicates": (ta.trip_exact_duplicates_query, ta.TRIP_EXACT_DUPLICATES_SQL),
     "top_pickup_zones_per_day": (ta.top_pickup_zones_per_day_query, ta.TOP_PICKUP_ZONES_PER_DAY_SQL),
     "trip_zone_coverage": (ta.trip_zone_coverage_query, ta.TRIP_ZONE_COVERAGE_SQL),
+    "trip_zone_hour_profile": (ta.trip_zone_hour_profile_query, ta.TRIP_ZONE_HOUR_PROFILE_SQL),
 }
 
 
