@@ -240,6 +240,32 @@ def multi_platform_titles(staged: DataFrame) -> DataFrame:
     )
 
 
+def sales_title_lifetime(staged: DataFrame) -> DataFrame:
+    """Per title: first and last release year, platforms, and how its global sales
+    split between the first release year and later re-releases.
+
+    Sales are summed per (title, year) first and then per title; the first
+    year's total is taken as the minimum of (year, total), so no window has
+    to hold all rows of a popular title. NULL sales are skipped (a year with
+    none counts 0).
+    """
+    per_year = staged.groupBy("name", "year").agg(F.coalesce(F.sum("global_sales"), F.lit(0.0)).alias("ysum"))
+    platforms = staged.groupBy("name").agg(F.count_distinct("platform").alias("num_platforms"))
+    lifetime = per_year.groupBy("name").agg(
+        F.min(F.struct("year", "ysum")).alias("first"),
+        F.max("year").alias("last_year"),
+        F.sum("ysum").alias("total"),
+    )
+    return lifetime.join(platforms, "name").select(
+        "name",
+        F.col("first.year").alias("first_year"),
+        "last_year",
+        "num_platforms",
+        F.col("first.ysum").alias("first_release_sales"),
+        (F.col("total") - F.col("first.ysum")).alias("later_sales"),
+    )
+
+
 # ---------------------------------------------------------------- consistency
 
 def global_sales_mismatch(staged: DataFrame, tolerance: float = 0.015) -> DataFrame:
@@ -476,6 +502,10 @@ def multi_platform_titles_query(spark, tables_dir):
     return multi_platform_titles(_staged(spark, tables_dir))
 
 
+def sales_title_lifetime_query(spark, tables_dir):
+    return sales_title_lifetime(_staged(spark, tables_dir))
+
+
 def global_sales_mismatch_query(spark, tables_dir):
     return global_sales_mismatch(_staged(spark, tables_dir))
 
@@ -720,3 +750,13 @@ SELECT "year", publisher, total_global_sales,
        THEN total_global_sales / sum(total_global_sales) OVER (PARTITION BY "year") END AS share
 FROM t
 """
+
+# Title lifetimes across platforms and re-releases.
+SALES_TITLE_LIFETIME_SQL = f"""
+WITH s AS (SELECT * FROM {_STAGED}),
+y AS (SELECT name, "year", coalesce(sum(global_sales), 0) AS ysum FROM s GROUP BY 1, 2),
+p AS (SELECT name, count(DISTINCT platform) AS num_platforms FROM s GROUP BY 1)
+SELECT y.name, min("year") AS first_year, max("year") AS last_year, p.num_platforms,
+  arg_min(ysum, "year") AS first_release_sales, sum(ysum) - arg_min(ysum, "year") AS later_sales
+FROM y JOIN p ON y.name = p.name GROUP BY y.name, p.num_platforms
+"""

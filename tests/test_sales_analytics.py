@@ -23,6 +23,7 @@ CASES = {
     "yearly_sales_growth": (sa.yearly_sales_growth_query, sa.YEARLY_SALES_GROWTH_SQL),
     "platform_lifecycle": (sa.platform_lifecycle_query, sa.PLATFORM_LIFECYCLE_SQL),
     "multi_platform_titles": (sa.multi_platform_titles_query, sa.MULTI_PLATFORM_TITLES_SQL),
+    "sales_title_lifetime": (sa.sales_title_lifetime_query, sa.SALES_TITLE_LIFETIME_SQL),
     "global_sales_mismatch": (sa.global_sales_mismatch_query, sa.GLOBAL_SALES_MISMATCH_SQL),
     "rank_order_inversions": (sa.rank_order_inversions_query, sa.RANK_ORDER_INVERSIONS_SQL),
     "sales_exact_duplicates": (sa.sales_exact_duplicates_query, sa.SALES_EXACT_DUPLICATES_SQL),
