@@ -249,7 +249,11 @@ def sales_title_lifetime(staged: DataFrame) -> DataFrame:
     to hold all rows of a popular title. NULL sales are skipped (a year with
     none counts 0).
     """
-    per_year = staged.groupBy("name", "year").agg(F.coalesce(F.sum("global_sales"), F.lit(0.0)).alias("ysum"))
+    per_year = (
+        staged.filter(F.col("year").isNotNull())
+        .groupBy("name", "year")
+        .agg(F.coalesce(F.sum("global_sales"), F.lit(0.0)).alias("ysum"))
+    )
     platforms = staged.groupBy("name").agg(F.count_distinct("platform").alias("num_platforms"))
     lifetime = per_year.groupBy("name").agg(
         F.min(F.struct("year", "ysum")).alias("first"),

@@ -300,9 +300,12 @@ def trip_zone_coverage(raw: DataFrame, zones: DataFrame) -> DataFrame:
     missing from the lookup show NULL names. Both counts are map-side
     combined aggregates, so the joins run on at most one row per zone.
     """
-    pickups = raw.groupBy(F.col("pu_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("pickups"))
-    dropoffs = raw.groupBy(F.col("do_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("dropoffs"))
-    seen = pickups.join(dropoffs, "location_id", "full_outer")
+    pickups = raw.groupBy(F.col("pu_location_id").alias("pu_id")).agg(F.count(F.lit(1)).alias("pickups"))
+    dropoffs = raw.groupBy(F.col("do_location_id").alias("do_id")).agg(F.count(F.lit(1)).alias("dropoffs"))
+    # A missing id is one group of its own on both sides, hence the null-safe match.
+    seen = pickups.join(dropoffs, pickups["pu_id"].eqNullSafe(dropoffs["do_id"]), "full_outer").select(
+        F.coalesce("pu_id", "do_id").alias("location_id"), "pickups", "dropoffs"
+    )
     named = zones.select("location_id", "zone", "borough").join(seen, "location_id", "full_outer")
     return named.select(
         F.col("location_id").cast("int").alias("location_id"), "zone", "borough",
@@ -544,7 +547,7 @@ TRIP_ZONE_COVERAGE_SQL = """
 WITH p AS (SELECT pu_location_id AS location_id, count(*) AS pickups FROM trip_records_raw GROUP BY 1),
 d AS (SELECT do_location_id AS location_id, count(*) AS dropoffs FROM trip_records_raw GROUP BY 1),
 s AS (SELECT coalesce(p.location_id, d.location_id) AS location_id, pickups, dropoffs
-      FROM p FULL OUTER JOIN d ON p.location_id = d.location_id)
+      FROM p FULL OUTER JOIN d ON p.location_id IS NOT DISTINCT FROM d.location_id)
 SELECT CAST(coalesce(z.location_id, s.location_id) AS INTEGER) AS location_id, z.zone, z.borough,
   coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs
 FROM taxi_zones z FULL OUTER JOIN s ON z.location_id = s.location_id

@@ -136,6 +136,10 @@ class StreamPaths:
     def closed(self) -> str:
         return f"{self.output.rstrip('/')}/closed"
 
+    @property
+    def closed_index(self) -> str:
+        return f"{self.output.rstrip('/')}/closed_index"
+
 
 def _write_updates(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -202,11 +206,13 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
     * ``updates/trip_date=<d>/batch_id=<n>``: the changed partial totals,
     * ``clock/batch_id=<n>``: the latest arrival time seen so far,
     * ``open/batch_id=<n>``: dates with counted reports that have not closed,
-    * ``closed/batch_id=<n>``: the final row of each date that closed now.
+    * ``closed/batch_id=<n>``: the final row of each date that closed now,
+    * ``closed_index/batch_id=<n>``: every date closed so far.
 
-    It reads only batch ``n - 1``'s clock and open list and the update
-    folders of the dates it closes, so the work per batch stays the same
-    however long the stream has run.
+    It reads only batch ``n - 1``'s clock, open and closed lists (a few rows
+    per calendar day) and the update folders of the dates it closes, so the
+    work per batch does not grow with the stream's volume. A date whose
+    reports all arrive after its limit is closed as soon as it is seen.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -229,12 +235,13 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
             cut = moment - dt.timedelta(seconds=disorder_seconds) - DAILY_LATENESS - dt.timedelta(days=1)
             return lambda d: dt.datetime.combine(d, dt.time()) < cut
 
-        still_open = {r.trip_date for r in _read_folder(spark, f"{paths.open}/batch_id={batch_id - 1}", _OPEN_SCHEMA).collect()}
-        # A date whose limit had already passed before this batch was closed then
-        # (or is only touched by reports later than the disorder allowance):
-        # it is never opened again, so its final row is emitted once.
-        earlier_due = closes_before(before[0]) if before and before[0] is not None else (lambda d: False)
-        still_open |= {d for d in touched if not earlier_due(d)}
+        def dates(path):
+            return {r.trip_date for r in _read_folder(spark, path, _OPEN_SCHEMA).collect()}
+
+        # Dates closed so far (one row per date, bounded by the calendar):
+        # a closed date is never opened again, so its final row is emitted once.
+        closed_before = dates(f"{paths.closed_index}/batch_id={batch_id - 1}")
+        still_open = dates(f"{paths.open}/batch_id={batch_id - 1}") | (set(touched) - closed_before)
         closing = []
         if clock is not None:
             due = closes_before(clock)
@@ -249,9 +256,12 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
                 _daily_totals(updates).drop("deadline")
                 .write.mode("overwrite").parquet(f"{paths.closed}/batch_id={batch_id}")
             )
-        spark.createDataFrame([(d,) for d in sorted(still_open - set(closing))], _OPEN_SCHEMA).write.mode(
-            "overwrite"
-        ).parquet(f"{paths.open}/batch_id={batch_id}")
+
+        def write_dates(values, path):
+            spark.createDataFrame([(d,) for d in sorted(values)], _OPEN_SCHEMA).write.mode("overwrite").parquet(path)
+
+        write_dates(still_open - set(closing), f"{paths.open}/batch_id={batch_id}")
+        write_dates(closed_before | set(closing), f"{paths.closed_index}/batch_id={batch_id}")
 
     return write
 

@@ -117,3 +117,12 @@ def test_publisher_shares_add_up_per_year(spark, odd_dir):
     shares = sa.publisher_year_share_query(spark, odd_dir)
     sums = shares.groupBy("year").agg({"share": "sum"}).collect()
     assert all(r[1] is None or abs(r[1] - 1.0) < 1e-9 for r in sums)
+
+
+def test_title_lifetime_ignores_rows_without_a_year(spark):
+    staged = spark.createDataFrame(
+        [("T", "P1", 2008, 1.0), ("T", "P2", 2010, 2.0), ("T", "P3", None, 5.0)],
+        "name string, platform string, year bigint, global_sales double",
+    )
+    r = sa.sales_title_lifetime(staged).first()
+    assert (r.first_year, r.last_year, r.first_release_sales, r.later_sales) == (2008, 2010, 1.0, 2.0)

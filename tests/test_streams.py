@@ -155,3 +155,23 @@ def test_results_do_not_depend_on_batch_boundaries(spark, odd_trips, tmp_path):
         _run(ts.start_window_counts(ts.trip_file_stream(spark, src, files_per_batch=per_batch), paths))
         views.append(ts.window_counts_view(spark, paths).collect())
     assert_same_rows(views[0], views[1])
+
+
+def test_a_date_first_seen_after_its_limit_is_closed_once(spark, tmp_path):
+    # Made-up reports: arrivals reach 07:30 on 2020-03-03, then the only report
+    # for 2020-03-02 arrives, counted (exactly at its 06:00 deadline) but late.
+    schema = ts.TRIP_RECORD_SCHEMA
+    row = lambda pu, recv: (1, pu, pu, "N", 1, 10, 20, 1, 1.0, 5.0, 0.0, 6.0, 1, dt.datetime.fromisoformat(recv))
+    first = spark.createDataFrame([row("2020-03-03 07:00:00", "2020-03-03 07:30:00")], schema)
+    second = spark.createDataFrame([row("2020-03-02 12:00:00", "2020-03-03 06:00:00")], schema)
+    src = str(tmp_path / "incoming")
+    paths = ts.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    _land([first], src)
+    _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
+    _land([second], src + "_b")
+    os.rename(next(f"{src}_b/{p}" for p in os.listdir(src + "_b") if p.startswith("batch-")), f"{src}/late-arrival.parquet")
+    _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
+    _run(ts.start_daily_summary(ts.trip_file_stream(spark, src), paths))
+    closed = [(r.trip_date.isoformat(), r.total_trips) for r in ts.closed_days(spark, paths).collect()]
+    assert closed.count(("2020-03-02", 1)) == 1
+    assert [d for d, _ in closed].count("2020-03-02") == 1

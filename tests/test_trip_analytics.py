@@ -101,3 +101,10 @@ def test_valid_and_invalid_partition_the_rows(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/trip_records_raw.parquet")
     zones = spark.read.parquet(f"{odd_dir}/taxi_zones.parquet")
     assert tr.valid_trip_records(raw, zones).count() + tr.invalid_trip_records(raw, zones).count() == raw.count()
+
+
+def test_zone_coverage_keeps_one_row_for_a_missing_id(spark):
+    raw = spark.createDataFrame([(1, 2), (None, 2), (3, None), (None, None)], "pu_location_id int, do_location_id int")
+    zones = spark.createDataFrame([(1, "A", "X"), (9, "Z", "Y")], "location_id int, zone string, borough string")
+    got = {r.location_id: (r.pickups, r.dropoffs) for r in ta.trip_zone_coverage(raw, zones).collect()}
+    assert got == {1: (1, 0), 2: (0, 2), 3: (1, 0), 9: (0, 0), None: (2, 2)}
