@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from refinery.llm.hashing import chunks, text_buffer
 
-# Hashes of a block: the values, and a second, independent hash of the same things that picks the range.
-Hashes = tuple[np.ndarray, np.ndarray]
+# Hashes of some texts: the values, a second, independent hash of the same things
+# that picks the range, and how many of them each text has.
+Hashes = tuple[np.ndarray, np.ndarray, np.ndarray]
 _MOST = 255
 
 
@@ -42,7 +44,7 @@ def in_blocks(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, int]:
 
 def _entries(hashes: Hashes, n: int):
     """The distinct hashes by range and value, which occur twice, and where each given hash is among them."""
-    values, second = hashes
+    values, second, _ = hashes
     ranges = ((second >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.uint16 if n < 1 << 16 else np.uint32)
     order = np.argsort(values)
     order = order[np.argsort(ranges[order], kind="stable")]
@@ -65,21 +67,17 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _join(parts: list[Hashes]) -> Hashes:
-    empty = np.empty(0, np.uint64)
-    return np.concatenate([empty, *(p[0] for p in parts)]), np.concatenate([empty, *(p[1] for p in parts)])
-
-
 def block_hashes(texts: pa.Array, hash_texts: Callable[[np.ndarray, np.ndarray], Hashes]) -> Hashes:
     """The hashes of all texts of a block in order, worked out a megabyte at a time."""
     data, offsets = text_buffer(texts)
-    return _join([hash_texts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in chunks(offsets)])
+    parts = [hash_texts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in chunks(offsets)]
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def with_counts(
-    blocks: DataFrame, n: int, hash_texts: Callable[[np.ndarray, np.ndarray], Hashes], finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: T.StructType | str
+    blocks: DataFrame, n: int, hash_texts: Callable[[np.ndarray, np.ndarray], Hashes], finish: Callable[[pa.Table, Hashes, np.ndarray], pa.Table], schema: T.StructType | str
 ) -> DataFrame:
-    """``finish(rows, counts)`` for every block.
+    """``finish(rows, hashes, counts)`` for every block.
 
     ``hash_texts`` gives the hashes of some texts from their bytes and offsets;
     ``counts`` says for each hash of the block, in the same order, how often it
@@ -117,13 +115,12 @@ def with_counts(
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return pa.Table.from_pylist([], to_arrow)
-        _, _, _, index = _entries(block_hashes(rows["text"], hash_texts), n)
+        hashes = block_hashes(rows["text"], hash_texts)
+        *_, index = _entries(hashes, n)
         order = np.argsort(np.asarray(replies["part"]))
         packed = replies["counts"].to_pylist()
         counts = np.frombuffer(b"".join(packed[i] for i in order), np.uint8)
-        return finish(rows, counts[index])
-
-    from pyspark.sql.pandas.types import to_arrow_schema
+        return finish(rows, hashes, counts[index])
 
     schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     to_arrow = to_arrow_schema(schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refinery.llm.blocks import Hashes, in_blocks, with_counts
-from refinery.llm.hashing import SECOND_MULTIPLIER, chunks, text_buffer, window_hashes, windows_within, word_hashes, word_spans
+from refinery.llm.hashing import SECOND_MULTIPLIER, text_buffer, window_hashes, windows_within, word_hashes, word_spans
 from refinery.sources.tables import read_table
 
 
@@ -26,34 +26,30 @@ def word_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> Hashes:
     starts, ends, bounds = word_spans(data, offsets)
     words = word_hashes(data, starts, ends)
     inside = windows_within(bounds, width)
-    return window_hashes(words, width)[inside], window_hashes(words, width, SECOND_MULTIPLIER)[inside]
+    sizes = np.maximum(np.diff(bounds) - width + 1, 0)
+    return window_hashes(words, width)[inside], window_hashes(words, width, SECOND_MULTIPLIER)[inside], sizes
 
 
-def _remove(width: int, rows: pa.Table, counts: np.ndarray) -> pa.Table:
+def _remove(width: int, rows: pa.Table, hashes: Hashes, counts: np.ndarray) -> pa.Table:
     """The texts of a block without the words of repeated windows."""
     data, offsets = text_buffer(rows["text"])
-    raw, at = data.tobytes(), 0
+    raw, ends = data.tobytes(), np.cumsum(hashes[2])
     n_words, removed, kept, spans = [], [], [], []
-    for a, b in chunks(offsets):
-        _, _, bounds = word_spans(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-        for i, size in enumerate(np.diff(bounds).tolist(), a):
-            words = raw[offsets[i] : offsets[i + 1]].split()
-            windows = max(0, size - width + 1)
-            hit = np.flatnonzero(counts[at : at + windows] > 1)
-            at += windows
-            n_words.append(size)
-            if len(hit):
-                first = np.flatnonzero(np.diff(hit, prepend=-width - 1) > width)
-                own = list(zip(hit[first].tolist(), (hit[np.append(first[1:], len(hit)) - 1] + width).tolist(), strict=True))
-                keep = np.ones(size, bool)
-                for start, end in own:
-                    keep[start:end] = False
-                words = list(compress(words, keep))
-            else:
-                own = []
-            removed.append(size - len(words))
-            spans.append([{"start": x, "end": y} for x, y in own])
-            kept.append(b" ".join(words).decode())
+    for i, (end, windows) in enumerate(zip(ends.tolist(), hashes[2].tolist(), strict=True)):
+        words = raw[offsets[i] : offsets[i + 1]].split()
+        n_words.append(len(words))
+        own = []
+        hit = np.flatnonzero(counts[end - windows : end] > 1)
+        if len(hit):
+            first = np.flatnonzero(np.diff(hit, prepend=-width - 1) > width)
+            own = list(zip(hit[first].tolist(), (hit[np.append(first[1:], len(hit)) - 1] + width).tolist(), strict=True))
+            keep = np.ones(len(words), bool)
+            for start, stop in own:
+                keep[start:stop] = False
+            words = list(compress(words, keep))
+        removed.append(n_words[-1] - len(words))
+        spans.append([{"start": start, "end": stop} for start, stop in own])
+        kept.append(b" ".join(words).decode())
     return pa.table({
         "key": rows["key"],
         "n_words": pa.array(n_words, pa.int64()),
