@@ -31,7 +31,7 @@ _MOST = 255
 
 
 def in_blocks(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, int]:
-    """``key`` and ``text`` (null as empty) with the row's block, and the number of blocks.
+    """``key`` and ``text`` (null as empty) with a hash of both (``row``) and the row's block, and the number of blocks.
 
     Blocks grow with the square root of the collection, from 4 to 64 MB, so that
     neither their number nor their size runs away.
@@ -39,7 +39,7 @@ def in_blocks(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     n = max(1, math.ceil(size / min(64 << 20, max(4 << 20, 256 * math.isqrt(size)))))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(n))), n
+    return rows.withColumn("row", F.xxhash64("key", "text")).withColumn("block", F.pmod("row", F.lit(n))), n
 
 
 def _entries(hashes: Hashes, n: int):
