@@ -59,12 +59,20 @@ def _entries(hashes: Hashes, n: int):
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted hashes byte plane by byte plane: the high bytes hardly vary, and compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """The upper 56 bits of sorted hashes, byte plane by byte plane: the highest bytes hardly vary, and compress.
+
+    Together with the range, which an independent hash picks, that tells apart 2**56
+    values per range. Ranges hold a few million, so about one hash in 10**10 is
+    taken for another.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, 1:].T).tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = np.frombuffer(data, np.uint8).reshape(7, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, 1:] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def block_hashes(texts: pa.Array, hash_texts: Callable[[np.ndarray, np.ndarray], Hashes]) -> Hashes:

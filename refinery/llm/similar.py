@@ -83,7 +83,7 @@ def _candidates(rows: pa.Table, hashes: Hashes, counts: np.ndarray) -> pa.Table:
             first.append(None)
         end += size
     return pa.table({
-        "key": rows["key"], "n_shingles": pa.array(sizes.astype(np.int64)),
+        "key": rows["key"], "row": rows["row"], "n_shingles": pa.array(sizes.astype(np.int64)),
         "id": pa.array(ids, pa.int64()), "shared": pa.array(shared, pa.binary()), "first": pa.array(first, pa.list_(pa.int64())),
     })
 
@@ -203,24 +203,26 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     blocks, n = in_blocks(docs, text, key)
     kind = docs.schema[key].dataType
     schema = T.StructType([
-        T.StructField("key", kind), T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
+        T.StructField("key", kind), T.StructField("row", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("id", T.LongType()),
         T.StructField("shared", T.BinaryType()), T.StructField("first", T.ArrayType(T.LongType())),
     ])
     rows = cut_lineage(with_counts(blocks, n, partial(shingle_sets, width=width), _candidates, schema))
-    sets = cut_lineage(rows.where("id IS NOT NULL").select("id", "n_shingles", "shared", "first").dropDuplicates(["id"]))
+    candidates = rows.where("id IS NOT NULL")
 
-    most = _boundary(sets)
-    subsets = sets.where(F.col("n_shingles") <= most).select("id", "n_shingles", "shared").mapInArrow(partial(_subsets, most), "id long, place long")
-    large = sets.where(100 * F.col("n_shingles") > LIKENESS * most)
+    most = _boundary(candidates)
+    subsets = candidates.where(F.col("n_shingles") <= most).select("id", "n_shingles", "shared").mapInArrow(partial(_subsets, most), "id long, place long")
+    large = candidates.where(100 * F.col("n_shingles") > LIKENESS * most)
     cells = connected_components(_stars(large.select("id", F.explode("first").alias("place"))))
-    in_cells = large.select("id", "n_shingles", "shared").join(cells.select(F.col("node").alias("id"), F.col("component").alias("cell")), "id")
-    parts = cells.join(large.select(F.col("id").alias("node"), F.octet_length("shared").alias("bytes")), "node").groupBy(F.col("component").alias("cell")).agg(
-        F.ceil(F.sum("bytes") / cell_bytes).cast("int").alias("parts")
-    )
+    # Of equal sets one takes part. Which one, and where, is settled before the sets themselves move.
+    sizes = large.groupBy(F.col("id").alias("node")).agg(F.min("row").alias("chosen"), F.first(F.octet_length("shared")).alias("bytes"))
+    chosen = cells.join(sizes, "node")
+    parts = chosen.groupBy("component").agg(F.ceil(F.sum("bytes") / cell_bytes).cast("int").alias("parts"))
+    places = chosen.join(parts, "component").select(F.col("node").alias("id"), F.col("chosen").alias("row"), F.col("component").alias("cell"), "parts")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, own), F.greatest(i, own)))
     linked = (
-        in_cells.join(parts, "cell").withColumn("pair", F.explode(pairs))
+        large.select("id", "row", "n_shingles", "shared").join(places, ["id", "row"]).withColumn("pair", F.explode(pairs))
+        .select("cell", "pair", "id", "n_shingles", "shared")
         .groupBy("cell", "pair").applyInArrow(lambda cell: _link_cell(cell), "a long, b long")
     )
     groups = connected_components(linked.union(_stars(subsets)))
