@@ -33,7 +33,7 @@ from refinery.llm.hashing import chunks, text_buffer, word_hashes
 from refinery.sources.tables import read_table
 
 MARK = "▁"
-_STORED_WORDS = 1_000_000
+_STORED_WORDS = 500_000
 
 
 class PieceModel:
@@ -63,7 +63,7 @@ class PieceModel:
         self.plain = np.frombuffer(b"".join(plain), np.uint8)
         self.plain_offsets = np.concatenate([[0], np.cumsum([len(x) for x in plain])])
         self.edges = lru_cache(None)(self._edges)
-        self.apart = lru_cache(1 << 20)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
         self._forget()
 
     def _forget(self) -> None:
@@ -135,17 +135,18 @@ class PieceModel:
             del best[shared + 1 :], start[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 top, origin, piece = None, end - 1, None
-                at = end - reach(word[end - 2 : end] if end > 1 else word[0], 1)
-                for at in range(at if at > 0 else 0, end):
-                    number = ids(word[at:end])
-                    if number is None:
-                        continue
-                    if merges:  # only one piece can end here
-                        if at == 0 or last[at] is None or apart(last[at], number):
+                low = max(0, end - reach(word[end - 2 : end] if end > 1 else word[0], 1))
+                if merges:  # only one piece can end here; most often it extends the one before
+                    for at in chain((start[end - 1],), range(end - 1, low - 1, -1)):
+                        number = ids(word[at:end])
+                        if number is not None and (at == 0 or last[at] is None or apart(last[at], number)):
                             top, origin, piece = best[at] + scores[number], at, number
                             break
-                    elif top is None or best[at] + scores[number] > top:
-                        top, origin, piece = best[at] + scores[number], at, number
+                else:
+                    for at in range(low, end):
+                        number = ids(word[at:end])
+                        if number is not None and (top is None or best[at] + scores[number] > top):
+                            top, origin, piece = best[at] + scores[number], at, number
                 best.append(best[end - 1] + self.unknown_score if top is None else top)
                 start.append(origin)
                 last.append(piece)
@@ -228,8 +229,8 @@ def _append(docs: DataFrame, column: str, name: str, kind: T.DataType, keep: Seq
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 5000):
-                part = batch.slice(a, 5000)
+            for a in range(0, batch.num_rows, 2500):
+                part = batch.slice(a, 2500)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], convert(part.column(len(kept)))], names=[*kept, name])
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields[:-1], T.StructField(name, kind)]))
