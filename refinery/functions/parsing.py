@@ -25,9 +25,9 @@ YEAR_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 # fraction), an optional exponent, optional surrounding spaces.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Local time text of exactly the form yyyy-MM-dd HH:mm:ss, no zone.
-LOCAL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Empty or white space only.
-BLANK_TEXT = r"^\s*$"
+LOCAL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Empty or white space only, by the Unicode rule.
+BLANK_TEXT = r"(?U)^\s*$"
 
 
 def _col(c: Column | str) -> Column:

@@ -58,7 +58,8 @@ def zone_flow_rank(
 
     The lineage is cut every ``check_every`` rounds, when the L1 change
     against the previous checkpoint is also measured; iteration stops
-    once the per-round change is below ``tolerance``.
+    once the per-round change is below ``tolerance``. Ranks that have not
+    settled after ``max_rounds`` rounds raise an error.
     """
     nodes = zone_nodes(raw)
     edges = flow_edges(raw)
@@ -103,10 +104,12 @@ def zone_flow_rank(
             checked = ranks
             if change < tolerance * check_every:
                 break
+    else:
+        raise RuntimeError(f"zone ranks still change after {max_rounds} rounds; raise max_rounds or tolerance")
     return ranks.select(F.col("node").cast("int").alias("location_id"), "rank")
 
 
-def zone_flow_components(raw: DataFrame, min_trips: int = 20, max_rounds: int = 1000) -> DataFrame:
+def zone_flow_components(raw: DataFrame, min_trips: int = 20) -> DataFrame:
     """Connected clusters of zones linked by at least ``min_trips`` trips (both directions together).
 
     Labels start as the zone's own id and each round takes the smallest
@@ -128,7 +131,8 @@ def zone_flow_components(raw: DataFrame, min_trips: int = 20, max_rounds: int =
     links = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = cut_lineage(links)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = (
             links.join(labels.select(F.col("node").alias("a"), "label"), "a")
             .groupBy(F.col("b").alias("node"))
@@ -140,8 +144,6 @@ def zone_flow_components(raw: DataFrame, min_trips: int = 20, max_rounds: int =
         nxt = cut_lineage(nxt)
         changed = nxt.filter(F.col("label") != F.col("prev")).limit(1).count()
         labels = nxt.drop("prev")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").cast("int").alias("location_id"), F.col("label").cast("int").alias("component"), "size"

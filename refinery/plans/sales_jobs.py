@@ -32,9 +32,16 @@ def _norm(path: str) -> str:
     return path.rstrip("/") or "/"
 
 
+def _qualified(path: str) -> str:
+    """The path with its file system, absolute and without ``.`` or ``..``, as the cluster's storage layer sees it."""
+    spark = SparkSession.active()
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _norm(hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString())
+
+
 def reject_input_inside_output(input_path: str, output_path: str) -> None:
-    """Refuse an input that lies inside the output, which an overwrite would destroy."""
-    src, dst = _norm(input_path), _norm(output_path)
+    """Refuse an input that lies inside the output, which an overwrite would destroy, however either is written."""
+    src, dst = _qualified(input_path), _qualified(output_path)
     if src == dst or src.startswith(dst + "/"):
         raise ValueError(f"input {input_path!r} lies inside output {output_path!r}")
 

@@ -4,7 +4,8 @@ trip refresh that lands gzip deliveries and chains the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery.operators.trips import (
     TRIP_STAGING_MODEL,
@@ -19,24 +20,34 @@ from refinery.operators.trips import (
 from refinery.plans.sales_jobs import reject_input_inside_output
 from refinery.sources.files import csv_scan, gzip_csv_scan, raw_landing
 
-# Trip reports as delivered in CSV: times as text, arrival time without zone.
-TRIP_CSV_SCHEMA = (
-    "vendor_id int, lpep_pickup_datetime string, lpep_dropoff_datetime string, store_and_fwd_flag string, "
-    "ratecode_id int, pu_location_id int, do_location_id int, passenger_count int, trip_distance double, "
-    "fare_amount double, tip_amount double, total_amount double, payment_type int, received_at timestamp_ntz"
+# Types of the columns of trip reports; all others are text.
+TRIP_CSV_TYPES = (
+    dict.fromkeys(("vendor_id", "ratecode_id", "pu_location_id", "do_location_id", "passenger_count", "payment_type"), "int")
+    | dict.fromkeys(("trip_distance", "fare_amount", "tip_amount", "total_amount"), "double")
+    | {"received_at": "timestamp_ntz"}
 )
-# How the arrival time is written in trip CSV.
-TRIP_CSV_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+
+def typed_trips(text: DataFrame) -> DataFrame:
+    """Trip reports read as text with their usual types: ``1.0`` is a whole number, unreadable values are NULL."""
+
+    def typed(name: str) -> Column:
+        kind = TRIP_CSV_TYPES.get(name.lower())
+        if kind is None:
+            return F.col(name)
+        return (F.col(name).try_cast("double") if kind == "int" else F.col(name)).try_cast(kind).alias(name)
+
+    return text.select(*(typed(name) for name in text.columns))
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trip CSV with headers under ``path``, typed by the trip schema."""
-    return csv_scan(spark, path, schema=TRIP_CSV_SCHEMA, **TRIP_CSV_OPTIONS)
+    """Raw trip CSV under ``path``: the columns that its headers name, with their usual types."""
+    return typed_trips(csv_scan(spark, path))
 
 
 def read_trip_gzip(spark: SparkSession, path: str) -> DataFrame:
     """Gzip-compressed trip CSV files (``*.csv.gz``) under ``path``, spread for parallel work."""
-    return gzip_csv_scan(spark, path, schema=TRIP_CSV_SCHEMA, **TRIP_CSV_OPTIONS)
+    return typed_trips(gzip_csv_scan(spark, path))
 
 
 def clean_trips_job(spark: SparkSession, input_path: str, output_path: str) -> str:

@@ -5,7 +5,9 @@ doubled (``escape='"'``), so titles holding commas and quotes survive a
 write and a re-read intact. White space is never trimmed, on read or write.
 Every file's header must match the first file's header (``enforceSchema``
 off); files whose columns come in another order raise instead of being
-merged by position.
+merged by position. A row with fewer fields than the header is filled up with
+NULL, and a line break inside quotes belongs to its field. Files are therefore
+read whole by one task each; ``raw_landing`` bounds the rows of those it writes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "enforceSchema": "false",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -76,15 +79,21 @@ def reject_hidden_gzip(spark: SparkSession, path: str) -> None:
 
     Such a file would otherwise be parsed as text and yield garbage rows
     without any error. Only files without a ``.gz`` name are opened, and
-    only their first two bytes are compared.
+    only their first two bytes are read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     # Only the exact lower-case suffix selects the gzip codec when Spark reads a
     # file, so gzip bytes under ``.GZ`` are rejected here too.
-    suspects = files.filter(~F.col("path").endswith(".gz"))
-    bad = suspects.filter(F.substring("content", 1, 2) == F.lit(GZIP_MAGIC)).select("path").limit(20).collect()
+    bad = []
+    for row in list_files(spark, path).filter(~F.col("path").endswith(".gz")).toLocalIterator():
+        file = spark._jvm.org.apache.hadoop.fs.Path(row.path)
+        stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+        try:
+            if bytes([stream.read() & 0xFF, stream.read() & 0xFF]) == GZIP_MAGIC:
+                bad.append(row.path)
+        finally:
+            stream.close()
     if bad:
-        names = ", ".join(r.path for r in bad)
+        names = ", ".join(bad[:20])
         raise ValueError(f"gzip data without a .gz file name: {names}")
 
 
@@ -161,7 +170,7 @@ def zip_csv_scan(
                             except ValueError as err:
                                 raise ValueError(f"{info.filename}: header {header} lacks {columns}") from err
                             rows = []
-                            for rec in reader:
+                            for rec in filter(None, reader):  # a blank line has no fields
                                 rows.append([rec[i] if i < len(rec) else None for i in order])
                                 if len(rows) >= chunk_rows:
                                     yield emit(rows)
@@ -179,17 +188,18 @@ def zip_csv_scan(
     return archives.mapInPandas(unpack, schema)
 
 
-def raw_landing(df: DataFrame, raw_path: str, partitions: int | None = None) -> str:
+def raw_landing(df: DataFrame, raw_path: str, partitions: int | None = None, rows_per_file: int = 500_000) -> str:
     """Store a delivery unchanged as CSV with a header at ``raw_path``, replacing what was there.
 
     Values are written as text exactly as they are: no trimming, quotes
     doubled, NULL as an empty field. The previous delivery is removed by
-    the overwrite, even where the new one is smaller.
+    the overwrite, even where the new one is smaller. No file gets more than
+    ``rows_per_file`` rows, so that later reads run in parallel.
     """
     text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
     if partitions:
         text = text.repartition(partitions)
-    text.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(raw_path)
+    text.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**CSV_WRITE_OPTIONS).csv(raw_path)
     return raw_path
 
 

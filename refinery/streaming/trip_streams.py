@@ -25,7 +25,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,15 +104,6 @@ def on_time_for_windows(stream: DataFrame, window_minutes: int = 15, lateness_mi
 
 # ---------------------------------------------------------------- running queries
 
-def with_arrival_clock(df: DataFrame) -> DataFrame:
-    """Add ``_arrival``, the arrival time as TIMESTAMP, which watermarks require.
-
-    It only drives state eviction and the internal arrival windows; every
-    counting rule compares the zone-free ``received_at`` itself.
-    """
-    return df.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-
-
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its output and its checkpoint."""
@@ -141,24 +132,6 @@ class StreamPaths:
         return f"{self.output.rstrip('/')}/closed_index"
 
 
-def _write_updates(paths: StreamPaths):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
-
-    return write
-
-
-def _start(updates: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_write_updates(paths))
-        .queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows earlier micro-batches wrote under ``path`` (nothing before the first batch)."""
     try:
@@ -176,7 +149,7 @@ def _read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 _UPDATE_SCHEMA = (
-    "arrival struct<start: timestamp, end: timestamp>, trips bigint, distance_cents bigint, fare_cents bigint, "
+    "trips bigint, distance_cents bigint, fare_cents bigint, "
     "deadline timestamp_ntz, last_arrival timestamp_ntz, trip_date date, batch_id int"
 )
 _CLOCK_SCHEMA = "seen_until timestamp_ntz"
@@ -187,9 +160,8 @@ _CLOSED_SCHEMA = (
 
 
 def _daily_totals(updates: DataFrame) -> DataFrame:
-    """Per date: the newest row of each arrival window, summed over the windows."""
-    latest = _latest(updates, ["trip_date", "arrival"])
-    return latest.groupBy("trip_date").agg(
+    """Per date: the sums of all micro-batches."""
+    return updates.groupBy("trip_date").agg(
         F.sum("trips").alias("total_trips"),
         (F.sum("distance_cents") / F.lit(100.0)).alias("total_distance"),
         (F.sum("fare_cents") / F.lit(100.0)).alias("total_fare"),
@@ -203,7 +175,7 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
     Per micro-batch ``n`` it writes, each under its own folder so that a
     replayed batch rewrites exactly the same files:
 
-    * ``updates/trip_date=<d>/batch_id=<n>``: the changed partial totals,
+    * ``updates/trip_date=<d>/batch_id=<n>``: the batch's partial totals,
     * ``clock/batch_id=<n>``: the latest arrival time seen so far,
     * ``open/batch_id=<n>``: dates with counted reports that have not closed,
     * ``closed/batch_id=<n>``: the final row of each date that closed now,
@@ -214,9 +186,15 @@ def _write_daily(paths: StreamPaths, disorder_seconds: int):
     work per batch does not grow with the stream's volume. A date whose
     reports all arrive after its limit is closed as soon as it is seen.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
+    def write(reports: DataFrame, batch_id: int) -> None:
+        spark = reports.sparkSession
+        batch = reports.groupBy("trip_date").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(to_cents("trip_distance")).alias("distance_cents"),
+            F.sum(to_cents("fare_amount")).alias("fare_cents"),
+            F.max("_deadline").alias("deadline"),
+            F.max("received_at").alias("last_arrival"),
+        ).persist()
         (
             batch.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -270,28 +248,19 @@ def start_daily_summary(
     stream: DataFrame,
     paths: StreamPaths,
     disorder_seconds: int = 3600,
-    arrival_window: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming daily trip summary (trips, distance and fare per pickup date).
 
-    Reports may arrive up to ``disorder_seconds`` out of arrival order and
-    still be counted; state for an arrival window is dropped once the
-    watermark passes it. Besides the running updates, each date's final
-    row is written once to ``<output>/closed`` in the micro-batch in which
-    arrivals pass its deadline (six hours after the pickup day) by more than
-    the disorder allowance.
+    Whether a report counts depends on its own arrival time alone: each
+    micro-batch writes its partial totals and the view adds them up, so reports
+    may be read in any order and none is lost. Besides, each date's row is
+    written once to ``<output>/closed`` in the micro-batch in which arrivals pass
+    its deadline (six hours after the pickup day) by more than
+    ``disorder_seconds``; a report read later still is in the view only.
     """
-    counted = with_arrival_clock(on_time_for_daily(stream)).withWatermark("_arrival", f"{disorder_seconds} seconds")
-    updates = counted.groupBy("trip_date", F.window("_arrival", arrival_window).alias("arrival")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(to_cents("trip_distance")).alias("distance_cents"),
-        F.sum(to_cents("fare_amount")).alias("fare_cents"),
-        F.max("_deadline").alias("deadline"),
-        F.max("received_at").alias("last_arrival"),
-    )
     writer = (
-        updates.writeStream.outputMode("update")
+        on_time_for_daily(stream).writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(_write_daily(paths, disorder_seconds))
         .queryName("trip_daily_summary")
@@ -311,22 +280,26 @@ def start_late_quarantine(stream: DataFrame, output: str, checkpoint: str, avail
 
 
 def start_window_counts(
-    stream: DataFrame,
-    paths: StreamPaths,
-    window_minutes: int = 15,
-    lateness_minutes: int = 60,
-    disorder: str = "1 hour",
-    arrival_window: str = "1 hour",
-    available_now: bool = True,
+    stream: DataFrame, paths: StreamPaths, window_minutes: int = 15, lateness_minutes: int = 60, available_now: bool = True
 ) -> StreamingQuery:
-    """Start streaming trip counts per pickup zone and pickup window."""
-    counted = with_arrival_clock(on_time_for_windows(stream, window_minutes, lateness_minutes)).withWatermark(
-        "_arrival", disorder
+    """Start streaming trip counts per pickup zone and pickup window.
+
+    Each micro-batch writes its own counts; the view adds them up. Whether a
+    report counts depends on its own arrival time alone, so it may be read in any
+    order, and no state is kept.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start", "window_end", "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
+        counts.write.mode("overwrite").parquet(f"{paths.updates}/batch_id={batch_id}")
+
+    counted = on_time_for_windows(stream, window_minutes, lateness_minutes)
+    writer = (
+        counted.writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint).foreachBatch(write).queryName("trip_window_counts")
     )
-    updates = counted.groupBy(
-        "window_start", "window_end", "pu_location_id", F.window("_arrival", arrival_window).alias("arrival")
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    return _start(updates, paths, "trip_window_counts", available_now)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -372,11 +345,6 @@ def dedup_view(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- final views
 
-def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return updates.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1).drop("_r")
-
-
 def daily_summary_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The daily summary as of the last completed micro-batch, closed or not.
 
@@ -400,8 +368,7 @@ def closed_days(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def window_counts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Trip counts per (pickup window, zone) as of the last completed micro-batch."""
     updates = spark.read.parquet(paths.updates)
-    latest = _latest(updates, ["window_start", "pu_location_id", "arrival"])
-    return latest.groupBy("window_start", "window_end", "pu_location_id").agg(F.sum("trips").alias("trips"))
+    return updates.groupBy("window_start", "window_end", "pu_location_id").agg(F.sum("trips").alias("trips"))
 
 
 # ---------------------------------------------------------------- SQL statements

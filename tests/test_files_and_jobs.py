@@ -325,3 +325,27 @@ def test_cli_process_exits_with_status_minus_one():
 def test_refresh_rejects_a_delivery_inside_its_root(spark, tmp_path):
     with pytest.raises(ValueError, match="inside output"):
         sj.full_refresh(spark, str(tmp_path / "root" / "incoming"), str(tmp_path / "root"), "inside_test")
+
+
+@pytest.mark.parametrize("spelling", ["file:{root}/out/in", "{root}/x/../out/in", "file://{root}/out/./in/"])
+def test_input_inside_output_is_refused_however_it_is_written(spark, tmp_path, spelling):
+    source = tmp_path / "out" / "in"
+    source.mkdir(parents=True)
+    (source / "trips.csv").write_text("lpep_pickup_datetime,lpep_dropoff_datetime,passenger_count\n")
+    with pytest.raises(ValueError, match="inside output"):
+        tj.clean_trips_job(spark, spelling.format(root=tmp_path), str(tmp_path / "out"))
+    assert (source / "trips.csv").exists()
+
+
+def test_trip_csv_takes_its_columns_from_the_header(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text(
+        "lpep_pickup_datetime,lpep_dropoff_datetime,passenger_count\n"
+        "2020-03-01 10:00:00,2020-03-01 10:20:00,1.0\n2020-03-01 11:00:00,2020-03-01 11:20:00,2\n2020-03-01 12:00:00,2020-03-01 12:20:00,0\n"
+    )
+    out = tj.clean_trips_job(spark, str(tmp_path / "trips.csv"), str(tmp_path / "clean"))
+    assert sorted(r.passenger_count for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_csv_pads_short_rows_and_keeps_line_breaks_in_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,year\n"two\nlines",2001\nshort\n')
+    assert sorted(map(tuple, fs.csv_scan(spark, str(tmp_path)).collect())) == [("short", None), ("two\nlines", "2001")]

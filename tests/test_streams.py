@@ -175,3 +175,19 @@ def test_a_date_first_seen_after_its_limit_is_closed_once(spark, tmp_path):
     closed = [(r.trip_date.isoformat(), r.total_trips) for r in ts.closed_days(spark, paths).collect()]
     assert closed.count(("2020-03-02", 1)) == 1
     assert [d for d, _ in closed].count("2020-03-02") == 1
+
+
+def test_reports_read_hours_out_of_order_are_counted(spark, mid_dir, tmp_path):
+    report = spark.read.parquet(f"{mid_dir}/trip_records_raw.parquet").limit(1)
+    for i, arrival in enumerate(["2020-03-01 12:00:00", "2020-03-01 18:00:00", "2020-03-01 13:00:00"]):
+        own = report.withColumns({
+            "lpep_pickup_datetime": F.lit("2020-03-01 11:50:00"), "passenger_count": F.lit(1), "received_at": F.lit(arrival).cast("timestamp_ntz"),
+        })
+        own.coalesce(1).write.parquet(str(tmp_path / f"in/{i}"))
+    stream = spark.readStream.schema(report.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in/*"))
+    paths = ts.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    ts.start_daily_summary(stream, paths).awaitTermination()
+    assert [r.total_trips for r in ts.daily_summary_view(spark, paths).collect()] == [3]
+    paths = ts.StreamPaths(str(tmp_path / "out2"), str(tmp_path / "checkpoint2"))
+    ts.start_window_counts(stream, paths, lateness_minutes=600).awaitTermination()
+    assert [r.trips for r in ts.window_counts_view(spark, paths).collect()] == [3]
