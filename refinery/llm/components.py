@@ -12,17 +12,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for the nodes of ``edges`` (columns ``a`` and ``b``).
 
     In each round every node that has a smaller neighbour moves to the smallest,
-    and on to where that one moves; edges follow, and those inside one node
-    vanish. Rounds go on until no edge is left; their number grows with the
-    logarithm of the longest path.
+    and on until it reaches one that stays, doubling its step each time. Edges
+    follow, and those inside one node vanish. At least half of the nodes with
+    edges go in a round, so rounds and steps grow with the graph's logarithm.
     """
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL")
     places = cut_lineage(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node")))
     edges = cut_lineage(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
     while not edges.isEmpty():
         moves = edges.groupBy(F.col("b").alias("at")).agg(F.min("a").alias("to"))
-        further = moves.select(F.col("at").alias("to"), F.col("to").alias("further"))
-        moves = cut_lineage(moves.join(further, "to", "left").select("at", F.coalesce("further", "to").alias("to")))
+        climbing = True
+        while climbing:
+            further = moves.select(F.col("at").alias("to"), F.col("to").alias("further"))
+            moves = cut_lineage(moves.join(further, "to", "left").select("at", F.coalesce("further", "to").alias("to"), F.col("further").isNotNull().alias("moved")))
+            climbing = not moves.where("moved").isEmpty()
         places = cut_lineage(
             places.join(moves, places["component"] == moves["at"], "left").select("node", F.coalesce("to", "component").alias("component"))
         )
