@@ -26,7 +26,7 @@ def powers(multiplier: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd multiplier and of its inverse modulo 2**64."""
     up, down = _powers.get(multiplier, (np.empty(0, np.uint64),) * 2)
     if len(up) < n:
-        size = max(n, 2 * len(up), 1 << 16)
+        size = -(-n // (1 << 16)) << 16
         both = []
         for base in (multiplier, pow(multiplier, -1, 2**64)):
             steps = np.full(size, base, np.uint64)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,14 @@ class Features:
 
     hashes: np.ndarray
     scores: np.ndarray  # one row per language, one column per feature
-    slots: np.ndarray  # feature index by the low bits of its hash, -1 where empty
 
-    @classmethod
-    def of(cls, hashes: np.ndarray, scores: np.ndarray) -> Features:
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Feature index by the low bits of its hash, -1 where empty; laid out in the tasks, so it isn't sent to them."""
         slots = np.full(_SLOTS, -1, np.int32)
         # Written from the rarest to the most frequent: the frequent one keeps a shared slot.
-        slots[(hashes[::-1] & np.uint64(_SLOTS - 1)).astype(np.int64)] = np.arange(len(hashes), dtype=np.int32)[::-1]
-        return cls(hashes, scores, slots)
+        slots[(self.hashes[::-1] & np.uint64(_SLOTS - 1)).astype(np.int64)] = np.arange(len(self.hashes), dtype=np.int32)[::-1]
+        return slots
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The index of each hash, or -1."""
@@ -138,7 +139,7 @@ def fit_language_model(
             for lang, count in row.counts:
                 times[code[lang], i] += count
         hashes = np.array([row.feature for row in own], np.int64).view(np.uint64)
-        features.append(Features.of(hashes, np.log(times / times.sum(axis=1, keepdims=True)).astype(np.float32)))
+        features.append(Features(hashes, np.log(times / times.sum(axis=1, keepdims=True)).astype(np.float32)))
     return LanguageModel(languages, tuple(features))
 
 
@@ -190,6 +191,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                     best[a:b] = np.where(lettered[a:b], totals.argmax(axis=0), best[a:b])
                     score[a:b] = np.where(lettered[a:b], 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0), 0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], names.take(pa.array(best)), pa.array(score)], names=[*kept, "lang_pred", "score"])
+        pa.default_memory_pool().release_unused()  # the worker process outlives the task
 
     return source.mapInArrow(predict, schema)
 

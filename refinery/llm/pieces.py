@@ -34,6 +34,7 @@ from refinery.sources.tables import read_table
 
 MARK = "▁"
 _STORED_WORDS = 500_000
+_ROWS = 1000
 
 
 class PieceModel:
@@ -63,12 +64,12 @@ class PieceModel:
         self.plain = np.frombuffer(b"".join(plain), np.uint8)
         self.plain_offsets = np.concatenate([[0], np.cumsum([len(x) for x in plain])])
         self.edges = lru_cache(None)(self._edges)
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = lru_cache(1 << 16)(self._apart)
         self._forget()
 
     def _forget(self) -> None:
-        """Start an empty store of encoded words: number by hash, and all their ids in one array."""
-        self.numbers: dict[int, int] = {}
+        """Start an empty store of encoded words: sorted hashes with their numbers, and all their ids in one array."""
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.flat = np.empty(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
@@ -78,10 +79,20 @@ class PieceModel:
             return
         pieces = self.encode_words(words.values())
         own = [pieces[word] for word in words.values()]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        hashes = np.concatenate([self.hashes, np.fromiter(words, np.uint64, len(words))])
+        numbers = np.concatenate([self.numbers, np.arange(len(self.numbers), len(hashes), dtype=np.int32)])
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], numbers[order]
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(own), np.int32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))])
 
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each stored word, -1 for others."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], -1)
+
     def _edges(self, number: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """What stands at a piece's left and right edge while it is merged from characters.
 
@@ -183,15 +194,15 @@ class PieceModel:
             which, hashes = pd.factorize(word_hashes(part, starts, ends))
             at = np.empty(len(hashes), np.int64)
             at[which[::-1]] = np.arange(len(which))[::-1]
-            keys, raw = hashes.tolist(), part.tobytes()
-            for i, key in enumerate(keys):
-                if key not in self.numbers and key not in new:
-                    new[key] = raw[starts[at[i]] : ends[at[i]]].decode().replace(" ", MARK)
-            split.append((a, b, keys, which.astype(np.int32), np.searchsorted(starts, bounds)))
+            unknown, raw = np.flatnonzero(self._find(hashes) < 0), part.tobytes()
+            for key, first, last in zip(hashes[unknown].tolist(), starts[at[unknown]].tolist(), ends[at[unknown]].tolist(), strict=True):
+                if key not in new:
+                    new[key] = raw[first:last].decode().replace(" ", MARK)
+            split.append((a, b, hashes, which.astype(np.int32), np.searchsorted(starts, bounds)))
         self._store(new)
         parts, sizes = [], np.zeros(len(texts), np.int64)
-        for a, b, keys, which, bounds in split:
-            word = np.array([self.numbers[key] for key in keys])[which]
+        for a, b, hashes, which, bounds in split:
+            word = self._find(hashes)[which]
             counts = self.ends[word + 1] - self.ends[word]
             totals = np.cumsum(counts)
             parts.append(self.flat[np.repeat(self.ends[word] - (totals - counts), counts) + np.arange(totals[-1])])
@@ -218,7 +229,7 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _loaded(model: bytes, merges: bool) -> PieceModel:
     return PieceModel(model, merges)
 
@@ -229,9 +240,10 @@ def _append(docs: DataFrame, column: str, name: str, kind: T.DataType, keep: Seq
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 2500):
-                part = batch.slice(a, 2500)
+            for a in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(a, _ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], convert(part.column(len(kept)))], names=[*kept, name])
+        pa.default_memory_pool().release_unused()  # the worker process outlives the task
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields[:-1], T.StructField(name, kind)]))
 
