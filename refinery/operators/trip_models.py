@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.functions.joins import broadcast_if_bounded
+from refinery.functions.lineage import cut_lineage
 from refinery.functions.parsing import minutes_between
 from refinery.operators.trips import local_ts_sql, with_trip_times
 from refinery.sources.tables import TAXI_ZONES, TRIP_RECORDS_RAW, read_table
@@ -81,21 +81,22 @@ def tip_training_rows(raw: DataFrame) -> DataFrame:
 
 
 def holdout_flag(df: DataFrame, percent: int = 20) -> DataFrame:
-    """Mark about ``percent`` % of rows as held out, by a hash of the whole row.
+    """Mark about ``percent`` % of rows as held out, by a hash of the row without its arrival time.
 
     The split depends only on row content, so it is the same on every run
-    and every partitioning; identical rows fall on the same side.
+    and every partitioning; a trip sent again falls on the same side.
     """
-    h = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % 100
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "received_at"]), F.lit(100))
     return df.withColumn("held_out", h < percent)
 
 
-def trip_tip_classifier(raw: DataFrame, holdout_percent: int = 20, max_iter: int = 50) -> DataFrame:
+def trip_tip_classifier(raw: DataFrame, holdout_percent: int = 20, max_iter: int = 1000) -> DataFrame:
     """Fit a logistic model of tipping on card trips and score the held-out trips.
 
     Features: pickup zone (one-hot), pickup hour (one-hot), distance and
     fare. Returns one row per held-out trip: its zone, hour, distance, fare,
-    the observed label and the predicted probability of a tip.
+    the observed label and the predicted probability of a tip. Raises if the
+    fit has not converged after ``max_iter`` iterations.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -112,6 +113,8 @@ def trip_tip_classifier(raw: DataFrame, holdout_percent: int = 20, max_iter: int
         LogisticRegression(featuresCol="features", labelCol="tipped", maxIter=max_iter, regParam=1e-4),
     ])
     model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the tip model has not converged after {max_iter} iterations")
     scored = model.transform(test)
     return scored.select(
         "pu_location_id", "pickup_hour", "trip_distance", "fare_amount",
@@ -131,42 +134,16 @@ def holdout_auc(scored: DataFrame) -> float:
 
 # ---------------------------------------------------------------- forecast
 
-def observed_borough_days(raw: DataFrame, zones: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Trips per (borough, pickup date) over the observed days, zero-filled.
-
-    The calendar runs from the first to the last day holding at least
-    ``min_share`` of the busiest day's trips, which keeps stray dates (clock
-    errors years away) from stretching it. Every borough gets a row for
-    every day of that span, with its real count (also on a quiet day).
-    """
+def observed_borough_days(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per borough and pickup date, for every readable date; a borough has no row on a date without trips."""
     per_zone = (
         with_trip_times(raw)
         .filter(F.col("pickup_date").isNotNull())
         .groupBy("pickup_date", "pu_location_id")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    named = per_zone.join(
-        broadcast_if_bounded(zones.select(F.col("location_id").alias("pu_location_id"), "borough")), "pu_location_id", "left"
-    ).withColumn("borough", F.coalesce("borough", F.lit("Unknown")))
-    per_day = named.groupBy("borough", "pickup_date").agg(F.sum("trips").alias("trips"))
-    daily_total = per_day.groupBy("pickup_date").agg(F.sum("trips").alias("day_trips"))
-    busiest = F.max("day_trips").over(Window.partitionBy())
-    kept_days = (
-        daily_total.withColumn("busiest", busiest)
-        .filter(F.col("day_trips") >= F.lit(min_share) * F.col("busiest"))
-        .select("pickup_date")
-    )
-    kept = per_day.join(kept_days, "pickup_date")
-    everything = Window.partitionBy()
-    spans = kept.groupBy("borough").agg(F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last"))
-    calendar = spans.select(
-        "borough",
-        F.min("first").over(everything).alias("first"),
-        F.max("last").over(everything).alias("last"),
-    ).select("borough", F.explode(F.sequence("first", "last")).alias("pickup_date"))
-    return calendar.join(per_day, ["borough", "pickup_date"], "left").select(
-        "borough", "pickup_date", F.coalesce("trips", F.lit(0)).cast("double").alias("trips")
-    )
+    named = per_zone.join(zones.select(F.col("location_id").alias("pu_location_id"), "borough"), "pu_location_id", "left")
+    return named.groupBy(F.coalesce("borough", F.lit("Unknown")).alias("borough"), "pickup_date").agg(F.sum("trips").cast("double").alias("trips"))
 
 
 def daily_trip_forecast(
@@ -174,50 +151,52 @@ def daily_trip_forecast(
     zones: DataFrame,
     horizon_days: int = 7,
     train_until=None,
-    recent_days: int = 28,
+    half_life_days: float = 14.0,
     shrink_days: float = 4.0,
+    begun: float = 0.01,
 ) -> DataFrame:
     """Forecast daily trips per pickup borough for the days after the last observed day.
 
-    Per borough the forecast is a level -- the mean daily trips over the
-    last ``recent_days`` observed days -- times a day-of-week factor. The
-    factor is the weekday's share of trips relative to the level, shrunk
-    toward 1 as if ``shrink_days`` extra days at the level had been seen:
-    (weekday trips + shrink_days * level) / ((weekday days + shrink_days) * level).
-    With no weekly pattern the forecast stays near the level; a pattern
-    seen over several weeks comes through. With ``train_until`` (a date)
-    only the days up to it are used, so a forecast can be checked against
-    the days that followed.
+    That is the last day with ``begun`` times the trips of the busiest one or
+    more: clock errors put single trips years ahead. All days count, also those.
+    A day's weight halves with every ``half_life_days`` between it and the last
+    observed day and is in proportion to the trips seen on it, so stray dates
+    hardly matter. Per borough the forecast is a
+    level, the weighted mean of its daily trips, times a day-of-week factor:
+    the weekday's mean relative to the level, shrunk toward 1 as if
+    ``shrink_days`` extra days at the level had been seen. With ``train_until``
+    (a date) only the days up to it are used, so a forecast can be checked
+    against the days that followed.
 
     Returns borough, forecast_date, forecast_trips, level and weekday_factor.
+    Runs a job: the trips per borough and day go to the checkpoint folder once.
     """
     days = observed_borough_days(raw, zones)
     if train_until is not None:
         days = days.filter(F.col("pickup_date") <= F.lit(train_until))
-    last = F.max("pickup_date").over(Window.partitionBy("borough"))
-    recent = days.withColumn("last_day", last).filter(F.col("pickup_date") > F.date_sub("last_day", recent_days))
-    level = recent.groupBy("borough").agg(F.avg("trips").alias("level"), F.max("last_day").alias("last_day"))
-    weekday = recent.groupBy("borough", F.dayofweek("pickup_date").alias("dow")).agg(
-        F.sum("trips").alias("dow_trips"), F.count(F.lit(1)).alias("dow_days")
+    days = cut_lineage(days)
+    dates = Window.partitionBy()  # over one row per date
+    weights = (
+        days.groupBy("pickup_date").agg(F.sum("trips").alias("day_trips"))
+        .withColumn("busiest", F.max("day_trips").over(dates))
+        .withColumn("last_day", F.max(F.when(F.col("day_trips") >= begun * F.col("busiest"), F.col("pickup_date"))).over(dates))
+        .withColumn("weight", F.pow(F.lit(0.5), F.abs(F.date_diff("last_day", "pickup_date")) / half_life_days) * F.col("day_trips") / F.col("busiest"))
+        .withColumns({"total": F.sum("weight").over(dates), "dow": F.dayofweek("pickup_date")})
     )
+    weighted = days.join(weights, "pickup_date").withColumn("weighted_trips", F.col("trips") * F.col("weight"))
+    level = weighted.groupBy("borough").agg((F.sum("weighted_trips") / F.max("total")).alias("level"), F.max("last_day").alias("last_day"))
+    own_weekday = weighted.groupBy("borough", "dow").agg(F.sum("weighted_trips").alias("dow_trips"))
+    weekday = weights.groupBy("dow").agg(F.sum("weight").alias("dow_weight"))
     future = level.select(
         "borough", "level",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
     shrink = F.lit(shrink_days)
-    factor = F.when(
-        F.col("level") > 0,
-        (F.coalesce("dow_trips", F.lit(0.0)) + shrink * F.col("level"))
-        / ((F.coalesce("dow_days", F.lit(0)) + shrink) * F.col("level")),
-    ).otherwise(F.lit(1.0))
+    factor = (F.coalesce("dow_trips", F.lit(0.0)) + shrink * F.col("level")) / ((F.coalesce("dow_weight", F.lit(0.0)) + shrink) * F.col("level"))
     return (
-        future.join(weekday, ["borough", "dow"], "left")
+        future.join(own_weekday, ["borough", "dow"], "left").join(weekday, "dow", "left")
         .withColumn("weekday_factor", factor)
-        .select(
-            "borough", "forecast_date",
-            (F.col("level") * F.col("weekday_factor")).alias("forecast_trips"),
-            "level", "weekday_factor",
-        )
+        .select("borough", "forecast_date", (F.col("level") * F.col("weekday_factor")).alias("forecast_trips"), "level", "weekday_factor")
     )
 
 

@@ -2,9 +2,12 @@
 
     python -m refinery.plans.cli sales-transform <input_path> <output_path>
     python -m refinery.plans.cli trip-clean <input_path> <output_path>
+    python -m refinery.plans.cli sales-refresh <delivery_path> <root> <database>
+    python -m refinery.plans.cli trip-refresh <delivery_path> <root> <database>
 
-Each job takes exactly two arguments; any other count prints the usage and
-exits with status -1. These entry points are the applications: they are the
+Any other number of arguments prints the usage and exits with status -1. The
+sales refresh exits with status 1 if a check failed; its models are published
+by then. These entry points are the applications: they are the
 only place that starts (and stops) a SparkSession.
 """
 
@@ -16,15 +19,17 @@ from collections.abc import Callable, Sequence
 USAGE = {
     "sales-transform": "sales-transform <input_path> <output_path>",
     "trip-clean": "trip-clean <input_path> <output_path>",
+    "sales-refresh": "sales-refresh <delivery_path> <root> <database>",
+    "trip-refresh": "trip-refresh <delivery_path> <root> <database>",
 }
 
 
-def _run(job: Callable, app_name: str, input_path: str, output_path: str) -> None:
+def _run(job: Callable, app_name: str, *args: str) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     try:
-        job(spark, input_path, output_path)
+        job(spark, *args)
     finally:
         spark.stop()
 
@@ -51,7 +56,39 @@ def trip_clean_main(args: Sequence[str]) -> int:
     return 0
 
 
-COMMANDS = {"sales-transform": sales_transform_main, "trip-clean": trip_clean_main}
+def sales_refresh_main(args: Sequence[str]) -> int:
+    """Refresh the sales tables of <database> under <root> from a zip delivery."""
+    if len(args) != 3:
+        print(f"Usage: {USAGE['sales-refresh']}", file=sys.stderr)
+        return -1
+    from refinery.operators.quality import QualityGateError
+    from refinery.plans.sales_jobs import full_refresh
+
+    try:
+        _run(full_refresh, "sales-refresh", *args)
+    except QualityGateError as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
+
+
+def trip_refresh_main(args: Sequence[str]) -> int:
+    """Refresh the trip tables of <database> under <root> from a gzip delivery."""
+    if len(args) != 3:
+        print(f"Usage: {USAGE['trip-refresh']}", file=sys.stderr)
+        return -1
+    from refinery.plans.trip_jobs import trip_full_refresh
+
+    _run(trip_full_refresh, "trip-refresh", *args)
+    return 0
+
+
+COMMANDS = {
+    "sales-transform": sales_transform_main,
+    "trip-clean": trip_clean_main,
+    "sales-refresh": sales_refresh_main,
+    "trip-refresh": trip_refresh_main,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -135,6 +135,16 @@ class RefreshLayout:
     def warehouse(self) -> str:
         return f"{_norm(self.root)}/warehouse"
 
+    def checks(self, feed: str) -> str:
+        """The check report of a feed's latest refresh."""
+        return f"{_norm(self.root)}/checks/{feed}"
+
+
+def store_checks(report: DataFrame, path: str) -> DataFrame:
+    """Write a check report, one row per check in order, and return it read back."""
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.parquet(path)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -146,8 +156,9 @@ def full_refresh(
 ) -> DataFrame:
     """The daily reload: land, transform, load, build, check and gate; returns the published mart.
 
-    Stages run in order and the first failure stops the run. The gate runs
-    after publication and rolls nothing back. Each stage replaces its
+    Stages run in order and the first failure stops the run. The check report
+    stays readable under the root. The gate runs after publication and rolls
+    nothing back. Each stage replaces its
     output, so running again on the same delivery -- also after a run that
     stopped partway -- gives identical outputs.
     """
@@ -165,5 +176,7 @@ def full_refresh(
     table = f"{database}.{SALES_TABLE}"
     table_load_truncate(spark, outputs.cleaned, table, f"{layout.warehouse}/{SALES_TABLE}")
     staging, mart = build_models(spark, table, materialize="table", database=database, location=layout.warehouse)
-    check_models(spark, staging, mart, gate=gate)
+    report = store_checks(check_models(spark, staging, mart, gate=False), layout.checks("sales"))
+    if gate:
+        quality_gate(report)
     return spark.table(mart).orderBy("year")

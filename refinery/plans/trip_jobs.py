@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.operators.trip_demand import trip_details
 from refinery.operators.trips import (
     TRIP_STAGING_MODEL,
     TRIP_SUMMARY_MODEL,
@@ -17,7 +18,7 @@ from refinery.operators.trips import (
     trip_quality_report,
     valid_trip_records,
 )
-from refinery.plans.sales_jobs import reject_input_inside_output
+from refinery.plans.sales_jobs import RefreshLayout, reject_input_inside_output, store_checks
 from refinery.sources.files import csv_scan, gzip_csv_scan, raw_landing
 
 # Types of the columns of trip reports; all others are text.
@@ -64,30 +65,52 @@ def quarantine_trips_job(spark: SparkSession, raw: DataFrame, zones: DataFrame,
     return valid_path, quarantine_path
 
 
-def build_trip_models(spark: SparkSession, cleaned_path: str) -> tuple[str, str]:
-    """Publish ``stg_trips`` and ``fact_trip_summary`` as session views over the cleaned trips."""
-    stage_trips(spark.read.parquet(cleaned_path)).createOrReplaceTempView(TRIP_STAGING_MODEL)
-    daily_trip_summary(spark.table(TRIP_STAGING_MODEL)).createOrReplaceTempView(TRIP_SUMMARY_MODEL)
-    return TRIP_STAGING_MODEL, TRIP_SUMMARY_MODEL
+def build_trip_models(spark: SparkSession, cleaned_path: str, database: str | None = None, location: str | None = None) -> tuple[str, str]:
+    """Publish ``stg_trips`` and ``fact_trip_summary`` over the cleaned trips; returns their names.
 
-
-def check_trip_models(spark: SparkSession) -> DataFrame:
+    They are views of this session or, with a ``database`` and a ``location``
+    for their files, tables that later sessions read by name.
+    """
+    staged = stage_trips(spark.read.parquet(cleaned_path))
+    if database is None:
+        staged.createOrReplaceTempView(TRIP_STAGING_MODEL)
+        daily_trip_summary(spark.table(TRIP_STAGING_MODEL)).createOrReplaceTempView(TRIP_SUMMARY_MODEL)
+        return TRIP_STAGING_MODEL, TRIP_SUMMARY_MODEL
+    if location is None:
+        raise ValueError("tables need a location")
+    staging, summary = f"{database}.{TRIP_STAGING_MODEL}", f"{database}.{TRIP_SUMMARY_MODEL}"
+    staged.write.mode("overwrite").option("path", f"{location}/{TRIP_STAGING_MODEL}").saveAsTable(staging)
+    daily_trip_summary(spark.table(staging)).write.mode("overwrite").option("path", f"{location}/{TRIP_SUMMARY_MODEL}").saveAsTable(summary)
+    return staging, summary
+
+
+def publish_trip_details(spark: SparkSession, raw: DataFrame, zones: DataFrame, table: str, location: str) -> DataFrame:
+    """Replace the catalog table ``table`` with each trip once, named and timed, and return it read by name."""
+    trip_details(raw, zones).write.mode("overwrite").option("path", location).saveAsTable(table)
+    return spark.table(table)
+
+
+def check_trip_models(spark: SparkSession, staging: str = TRIP_STAGING_MODEL, summary: str = TRIP_SUMMARY_MODEL) -> DataFrame:
     """The seven trip checks over the published trip models."""
-    return trip_quality_report(spark.table(TRIP_STAGING_MODEL), spark.table(TRIP_SUMMARY_MODEL))
+    return trip_quality_report(spark.table(staging), spark.table(summary))
 
 
-def trip_full_refresh(spark: SparkSession, delivery_path: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Land gzip deliveries as decoded CSV, clean, publish the models and check them.
+def trip_full_refresh(spark: SparkSession, delivery_path: str, root: str, database: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Land gzip deliveries as decoded CSV, clean, publish the models, check them and store the report.
 
-    Returns (daily summary, check report). Every output under ``root`` is
-    replaced, so a rerun gives identical outputs.
+    Returns (daily summary, check report). With a ``database`` the models are
+    tables that outlive the session. Every output under ``root`` is replaced,
+    so a rerun gives identical outputs.
     """
     reject_input_inside_output(delivery_path, root)
+    layout = RefreshLayout(root)
     base = root.rstrip("/")
     raw_path = f"{base}/raw/trips"
     cleaned_path = f"{base}/processed/trips"
     raw_landing(read_trip_gzip(spark, delivery_path), raw_path)
     clean_trips_job(spark, raw_path, cleaned_path)
-    build_trip_models(spark, cleaned_path)
-    report = check_trip_models(spark)
-    return spark.table(TRIP_SUMMARY_MODEL), report
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layout.warehouse}/{database}.db'")
+    staging, summary = build_trip_models(spark, cleaned_path, database, layout.warehouse)
+    report = store_checks(check_trip_models(spark, staging, summary), layout.checks("trips"))
+    return spark.table(summary), report

@@ -180,6 +180,7 @@ def test_transform_job_rejects_input_inside_output(spark, tmp_path):
 def test_cli_needs_exactly_two_arguments():
     assert cli.main(["sales-transform", "only-one"]) == -1
     assert cli.main(["trip-clean", "a", "b", "c"]) == -1
+    assert cli.main(["sales-refresh", "a", "b"]) == cli.main(["trip-refresh", "a"]) == -1
     assert cli.main([]) == -1
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,24 +59,28 @@ def test_forecast_covers_each_borough_for_a_week(spark, mid_dir):
     assert min(r.forecast_date for r in fc).isoformat() >= "2020-03-31"
 
 
-def test_forecast_backtest_beats_the_borough_mean(spark, mid_dir):
+def test_forecast_backtest_is_close_to_the_mean_of_flat_demand(spark, mid_dir):
+    # Demand in these trips is flat, so the plain mean of the usual days is about the best there is.
     raw = spark.read.parquet(f"{mid_dir}/trip_records_raw.parquet")
     zones = spark.read.parquet(f"{mid_dir}/taxi_zones.parquet")
-    days = tm.observed_borough_days(raw, zones)
-    last = days.agg(F.max("pickup_date")).first()[0]
-    import datetime as dt
-
-    cut = last - dt.timedelta(days=7)
-    fc = tm.daily_trip_forecast(raw, zones, horizon_days=7, train_until=cut)
-    actual = days.filter(F.col("pickup_date") > F.lit(cut))
-    mean = days.filter(F.col("pickup_date") <= F.lit(cut)).groupBy("borough").agg(F.avg("trips").alias("mean"))
-    joined = (
-        actual.join(fc.withColumnRenamed("forecast_date", "pickup_date"), ["borough", "pickup_date"])
-        .join(mean, "borough")
-        .agg(F.sum(F.abs(F.col("forecast_trips") - F.col("trips"))).alias("model"),
-             F.sum(F.abs(F.col("mean") - F.col("trips"))).alias("naive"),
-             F.count(F.lit(1)).alias("n"))
-        .first()
-    )
-    assert joined.n == actual.count()
-    assert joined.model <= joined.naive * 1.1, (joined.model, joined.naive)
+    first, cut, last = dt.date(2020, 3, 1), dt.date(2020, 3, 24), dt.date(2020, 3, 31)
+    fc = {(r.borough, r.forecast_date): r.forecast_trips for r in tm.daily_trip_forecast(raw, zones, train_until=cut).collect()}
+    seen = {(r.borough, r.pickup_date): r.trips for r in tm.observed_borough_days(raw, zones).collect()}
+    model = naive = 0.0
+    for borough, date in fc:
+        assert cut < date <= last
+        mean = sum(n for (b, d), n in seen.items() if b == borough and first <= d <= cut) / 24
+        model += abs(fc[borough, date] - seen.get((borough, date), 0))
+        naive += abs(mean - seen.get((borough, date), 0))
+    assert model <= naive * 1.1, (model, naive)
+
+
+def test_forecast_uses_old_days_and_ignores_a_stray_date(spark):
+    # Made-up trips: ten a day over nine weeks, and one whose clock was years ahead.
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(63) for _ in range(10)]
+    raw = spark.createDataFrame([(f"{d} 08:00:00", 1) for d in [*days, dt.date(2041, 1, 1)]], "lpep_pickup_datetime string, pu_location_id int")
+    raw = raw.selectExpr("*", "lpep_pickup_datetime AS lpep_dropoff_datetime")
+    zones = spark.createDataFrame([(1, "X")], "location_id int, borough string")
+    found = tm.daily_trip_forecast(raw, zones, begun=0.2).collect()
+    assert {r.forecast_date for r in found} == {dt.date(2020, 3, 4) + dt.timedelta(days=i) for i in range(7)}
+    assert all(r.forecast_trips == pytest.approx(10) for r in found)
