@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without runs of lines that an earlier one has; those with nothing else go."""
+    """Documents without the lines they repeat from an earlier one; those with nothing else go."""
     shorter = line_runs.remove_repeated_runs(docs)
     left = shorter.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

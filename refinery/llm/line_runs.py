@@ -1,11 +1,8 @@
-"""Removal of repeated runs of lines.
-
-Every few consecutive lines are hashed together, and of a few such hashes in a
-row the smallest is selected (winnowing). A repeated run long enough has
-selected hashes in common with its earlier copy, so looking up where each
-selected hash was first seen finds it. The match is then extended line by line
-in both directions, and the later copy is removed. Everything is column
-expressions and joins.
+"""Removal of repeated lines.
+
+Every few consecutive lines are hashed together, and long lines also alone. For
+each hash the first place in the collection is looked up, and the lines at all
+its later places are removed. Everything is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -18,19 +15,12 @@ from refinery.llm.words import let, swap
 from refinery.sources.tables import read_table
 
 
-def _run_hashes(lines: Column, run: int) -> Column:
-    """A hash of every ``run`` consecutive lines."""
-    return let(
-        F.transform(lines, lambda x: F.xxhash64(x["line"])),
-        lambda h: F.transform(F.slice(h, 1, F.greatest(F.size(h) - (run - 1), F.lit(0))), lambda _, i: F.xxhash64(F.slice(h, i + 1, run))),
-    )
-
-
-def _selected(hashes: Column, window: int) -> Column:
-    """Hash and place of the smallest of every ``window`` consecutive hashes (of all, if there are fewer)."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-    smallest = F.transform(starts, lambda i: F.array_min(F.transform(F.slice(hashes, i + 1, window), lambda h, k: F.struct(h.alias("hash"), (i + k).alias("place")))))
-    return F.array_distinct(smallest)
+def _hashed(lines: Column, run: int, alone: int) -> Column:
+    """A hash and the places of every ``run`` consecutive lines, and of every line of ``alone`` bytes or more."""
+    starts = lambda x, n: F.slice(x, 1, F.greatest(F.size(x) - (n - 1), F.lit(0)))
+    several = F.transform(starts(lines, run), lambda _, i: let(F.slice(lines, i + 1, run), lambda x: F.struct(F.xxhash64(x["hash"]).alias("hash"), x["at"].alias("places"))))
+    single = F.transform(F.filter(lines, lambda x: x["size"] >= alone), lambda x: F.struct(F.xxhash64(F.array(x["hash"])).alias("hash"), F.array(x["at"]).alias("places")))
+    return F.concat(several, single)
 
 
 def _without(lines: Column, removed: Column) -> Column:
@@ -39,14 +29,15 @@ def _without(lines: Column, removed: Column) -> Column:
     return let(borders, lambda b: F.flatten(F.transform(F.sequence(F.lit(0), F.size(b) - 2), lambda i: F.slice(lines, b[i] + 2, b[i + 1] - b[i] - 1))))
 
 
-def remove_repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id", run: int = 2, window: int = 2) -> DataFrame:
-    """``docs`` without the later copies of repeated runs of lines, with ``n_lines`` and ``n_removed``.
+def remove_repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id", run: int = 2, alone: int = 50) -> DataFrame:
+    """``docs`` without the later copies of repeated lines, with ``n_lines`` and ``n_removed``.
 
-    What is removed always stands, at least ``run`` lines together and in the
-    same order, at an earlier place as well: in a document with a smaller key
-    (null first, equal keys by a hash of the text), or further up in the same
-    one. Of every repeated run of ``run + window - 1`` lines or more, all lines
-    go but at most ``window - 1`` at either end. The first copy stays.
+    A line is removed if it also stands at an earlier place, and either has
+    ``alone`` bytes or more, or belongs to ``run`` lines that stand there together
+    and in the same order. Shorter lines that recur on their own are ordinary
+    language and stay. Earlier is a document with a smaller key (null first, equal
+    keys by a hash of the text), or further up in the same one. The first copy of
+    every line stays.
 
     Lines without a word are neither compared nor removed; blanks at the ends of
     a line don't count. Rows equal in key and text get equal results. A null text
@@ -57,24 +48,13 @@ def remove_repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     trimmed = F.transform(F.split(text, "\n"), lambda x, i: F.struct(F.trim(swap(x, "\t\x0b\x0c\r", " ")).alias("line"), i.alias("at")))
     filled = F.filter(trimmed, lambda x: x["line"] != "")
-    measured = let(filled, lambda x: F.struct(_run_hashes(x, run).alias("hashes"), x["at"].alias("at")))
-    rows = cut_lineage(docs.select(doc.alias("doc"), measured.alias("runs")).select("doc", "runs.*").where(F.size("hashes") > 0).dropDuplicates(["doc"]))
-
-    chosen = rows.select("doc", F.explode(_selected(F.col("hashes"), window)).alias("chosen")).select("doc", "chosen.*")
-    first = chosen.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    matches = (
-        chosen.join(first, "hash").where("doc != first.doc OR place != first.place")
-        .select("doc", F.col("first.doc").alias("earlier"), (F.col("first.place") - F.col("place")).alias("shift")).distinct()
-    )
-    others = rows.select(F.col("doc").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    same = F.filter(
-        F.transform("hashes", lambda h, i: F.when((i + F.col("shift") >= 0) & (h == F.get("earlier_hashes", i + F.col("shift"))), i)),
-        lambda i: i.isNotNull(),
-    )
-    covered = F.array_distinct(F.flatten(F.transform(same, lambda i: F.slice("at", i + 1, run))))
+    lines = F.transform(filled, lambda x: F.struct(F.xxhash64(x["line"]).alias("hash"), F.octet_length(x["line"]).alias("size"), x["at"].alias("at")))
+    hashed = cut_lineage(docs.select(doc.alias("doc"), F.explode(let(lines, lambda x: _hashed(x, run, alone))).alias("hashed")).select("doc", "hashed.*"))
+
+    first = hashed.groupBy("hash").agg(F.min(F.struct("doc", "places")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     removed = (
-        matches.join(others, "earlier").join(rows, "doc")
-        .select("doc", F.explode(covered).alias("at"))
+        hashed.join(first, "hash").where("doc != first.doc OR places != first.places")
+        .select("doc", F.explode("places").alias("at"))
         .groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("removed"))
     )
 
@@ -87,5 +67,5 @@ def remove_repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id
 
 
 def document_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without repeated runs of lines."""
+    """Every document's text without repeated lines."""
     return remove_repeated_runs(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")

@@ -134,6 +134,15 @@ def test_line_runs_keep_the_first_copy(spark):
     assert found == {1: ("a\nb\nc\nd", 0), 2: ("x\n\ny", 3), 3: ("a\nz", 0), 4: (None, 0), 5: ("", 4)}
 
 
+def test_line_runs_remove_every_later_copy(spark):
+    long = "a line of more than fifty bytes that recurs between other lines"
+    pairs = [f"p{i}\nq{i}" for i in range(20)]
+    texts = [long, *pairs, f"x\n{long}\ny", long, *(f"u{i}\n{pair}\nv{i}" for i, pair in enumerate(pairs))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [long, *pairs, "x\ny", "", *(f"u{i}\nv{i}" for i in range(20))]
+
+
 def test_quality_counts_and_limits(docs):
     found = quality.judge_quality(docs, least_rows=5)
     for row, (_, text) in zip(ordered_rows(found), sorted(rows_of(docs), key=lambda r: (r[0] is None, r[0])), strict=True):
