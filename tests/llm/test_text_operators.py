@@ -8,12 +8,15 @@ import os
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from refinery.llm import language, lexicon_prints, line_runs, mixing, passages, pieces, quality, repeated_strings, secrets, similar
+from refinery.llm.blocks import block_hashes
 from refinery.llm.components import connected_components
 from refinery.llm.run_index import longest_matches
 
@@ -80,8 +83,9 @@ def test_passages(docs):
     assert ordered(map(tuple, found)) == ordered(want)
 
 
-def test_repeated_strings(docs):
-    found = repeated_strings.remove_repeated_strings(docs, width=60).select("doc_id", "n_bytes", F.hex("kept")).collect()
+@pytest.mark.parametrize("crowd", [1 << 13, 1, 0])  # the smaller, the more windows are compared by hashes
+def test_repeated_strings(docs, crowd):
+    found = repeated_strings.remove_repeated_strings(docs, width=60, crowd=crowd).select("doc_id", "n_bytes", F.hex("kept")).collect()
     texts = [(k, t.encode()) for k, t in rows_of(docs)]
     times = Counter(t[i : i + 60] for _, t in texts for i in range(len(t) - 59))
     want = []
@@ -94,6 +98,17 @@ def test_repeated_strings(docs):
     assert ordered(map(tuple, found)) == ordered(want)
 
 
+def test_a_block_sends_equal_segments_once():
+    rng = random.Random(2)
+    passage = "".join(rng.choices("abcdefgh ", k=700))
+    rows = pa.table({"block": [3] * 50, "row": list(range(50)), "text": [passage] * 50})
+    hashes = block_hashes(rows["text"], partial(repeated_strings.segment_hashes, width=200))
+    sent = repeated_strings._candidates(200, 16, np.empty(0, np.uint64), rows, hashes, np.full(len(hashes[0]), 2, np.uint8))
+    segments = [x for x in sent["segment"].to_pylist() if x is not None]
+    assert len(segments) == len(set(segments)) == len(hashes[0]) // 50
+    assert [(x["row"], x["start"], x["end"]) for x in sent.to_pylist() if x["segment"] is None] == [(i, 0, 700) for i in range(50)]
+
+
 def test_run_index_gives_the_longest_match_elsewhere():
     rng = np.random.default_rng(3)
     for _ in range(60):
