@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.lineage import shared_checkpoint_dir
 from refinery.llm import language, line_runs, mixing, pieces, similar
+from refinery.llm.words import BLANKS
 from refinery.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines they repeat from an earlier one; those with nothing else go."""
     shorter = line_runs.remove_repeated_runs(docs)
-    left = shorter.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    left = shorter.where((F.col("n_removed") == 0) | (F.btrim("text", F.lit(BLANKS)) != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from refinery.llm import language, lexicon_prints, line_runs, mixing, passages, pieces, quality, repeated_strings, secrets, similar
 from refinery.llm.blocks import block_hashes
 from refinery.llm.components import connected_components
@@ -158,6 +159,12 @@ def test_line_runs_remove_every_later_copy(spark):
     assert [found[i] for i in range(len(texts))] == [long, *pairs, "x\ny", "", *(f"u{i}\nv{i}" for i in range(20))]
 
 
+def test_copies_with_blank_lines_leave_no_empty_document(spark):
+    text = "one\n\ntwo\n\t\nthree\r\n\r\nfour"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, text + "\nfive", 0)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text.strip() for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()} == {1: text, 3: "five"}
+
+
 def test_quality_counts_and_limits(docs):
     found = quality.judge_quality(docs, least_rows=5)
     for row, (_, text) in zip(ordered_rows(found), sorted(rows_of(docs), key=lambda r: (r[0] is None, r[0])), strict=True):
