@@ -38,8 +38,7 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    first = similar.near_duplicate_groups(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return similar.first_of_groups(docs)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

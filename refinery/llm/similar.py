@@ -187,19 +187,8 @@ def _stars(places: DataFrame) -> DataFrame:
     return places.join(centres, "place").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, cell_bytes: int = 8 << 20) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id``, the smallest key that links reach from the row.
-
-    Texts are compared by their distinct shingles of ``width`` words, ASCII letters in
-    lower case; a shorter text is one shingle. A null text or one without words links
-    with nothing. No link is missed: every pair that reaches the likeness is in one
-    component. Rows with equal keys and texts are copies of each other; a null
-    key is never a component's smallest unless all its keys are null.
-
-    Sets that may link are gathered in cells; a cell above ``cell_bytes`` is
-    split into blocks that are compared two by two, so the work on a group of
-    *different* texts that are all alike grows with its square. Runs jobs.
-    """
+def _members(docs: DataFrame, text: str, key: str, width: int, cell_bytes: int) -> DataFrame:
+    """``key``, a hash of key and text (``row``), ``n_shingles`` and the ``component`` of each row, null if it can link with nothing."""
     blocks, n = in_blocks(docs, text, key)
     kind = docs.schema[key].dataType
     schema = T.StructType([
@@ -227,12 +216,40 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     )
     groups = connected_components(linked.union(_stars(subsets)))
 
-    member = rows.select("key", "n_shingles", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    member = member.withColumn("component", F.coalesce("component", "id"))
+    member = rows.select("key", "row", "n_shingles", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return member.withColumn("component", F.coalesce("component", "id"))
+
+
+def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, cell_bytes: int = 8 << 20) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id``, the smallest key that links reach from the row.
+
+    Texts are compared by their distinct shingles of ``width`` words, ASCII letters in
+    lower case; a shorter text is one shingle. A null text or one without words links
+    with nothing. No link is missed: every pair that reaches the likeness is in one
+    component. Rows with equal keys and texts are copies of each other; a null
+    key is never a component's smallest unless all its keys are null.
+
+    Sets that may link are gathered in cells; a cell above ``cell_bytes`` is
+    split into blocks that are compared two by two, so the work on a group of
+    *different* texts that are all alike grows with its square. Runs jobs.
+    """
+    member = _members(docs, text, key, width, cell_bytes)
     smallest = member.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("smallest"))
     return member.join(smallest, "component", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("smallest", "key").alias("component_id"))
 
 
+def first_of_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, cell_bytes: int = 8 << 20) -> DataFrame:
+    """One row of ``docs`` for every group of near duplicates: the smallest key (null last), of equal keys by a hash of the text.
+
+    Groups are those of ``near_duplicate_groups``. Texts without words are in no
+    group; of those, only rows equal in key and text count as copies. Runs jobs.
+    """
+    alone = F.when(F.col("component").isNull(), F.col("row"))
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
+    first = _members(docs, text, key, width, cell_bytes).groupBy("component", alone.alias("alone")).agg(F.min(order).alias("first")).select("first.row")
+    return docs.join(first, F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit(""))) == F.col("row"), "left_semi").dropDuplicates([key, text])
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

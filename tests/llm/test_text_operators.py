@@ -139,6 +139,13 @@ def test_near_duplicate_groups_lose_no_link(docs):
     assert ordered(map(tuple, found)) == ordered(want)
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, b), (None, b + "end"), (1, c), (1, c + "end"), (1, c), (2, b + "more"), (1, a + "end"), (3, None), (4, " ")]
+    kept = similar.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or " ")[0]) for r in kept) == [(1, "a"), (1, "c"), (2, "b"), (3, " "), (4, " ")]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(99, 98)], "a long, b long"))
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(61)} | {(98, 98), (99, 98)}
