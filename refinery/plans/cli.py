@@ -4,10 +4,11 @@
     python -m refinery.plans.cli trip-clean <input_path> <output_path>
     python -m refinery.plans.cli sales-refresh <delivery_path> <root> <database>
     python -m refinery.plans.cli trip-refresh <delivery_path> <root> <database>
+    python -m refinery.plans.cli models <root> <database>
 
 Any other number of arguments prints the usage and exits with status -1. The
 sales refresh exits with status 1 if a check failed; its models are published
-by then. These entry points are the applications: they are the
+by then. ``models`` prints what both refreshes left. These entry points are the applications: they are the
 only place that starts (and stops) a SparkSession.
 """
 
@@ -21,6 +22,7 @@ USAGE = {
     "trip-clean": "trip-clean <input_path> <output_path>",
     "sales-refresh": "sales-refresh <delivery_path> <root> <database>",
     "trip-refresh": "trip-refresh <delivery_path> <root> <database>",
+    "models": "models <root> <database>",
 }
 
 
@@ -83,11 +85,23 @@ def trip_refresh_main(args: Sequence[str]) -> int:
     return 0
 
 
+def models_main(args: Sequence[str]) -> int:
+    """Print every model published under <root>, read by name, with its rows and failed checks."""
+    if len(args) != 2:
+        print(f"Usage: {USAGE['models']}", file=sys.stderr)
+        return -1
+    from refinery.plans.overview import published_models
+
+    _run(lambda spark, root, database: published_models(spark, root, database).show(truncate=False), "models", *args)
+    return 0
+
+
 COMMANDS = {
     "sales-transform": sales_transform_main,
     "trip-clean": trip_clean_main,
     "sales-refresh": sales_refresh_main,
     "trip-refresh": trip_refresh_main,
+    "models": models_main,
 }
 
 

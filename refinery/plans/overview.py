@@ -12,11 +12,16 @@ from refinery.operators.sales_cleaning import SALES_STAGING_SQL
 from refinery.operators.sales_models import YEARLY_SUMMARY_SQL
 from refinery.operators.trips import DAILY_TRIP_SUMMARY_SQL, TRIP_QUALITY_REPORT_SQL, TRIP_STAGING_MODEL, TRIP_STAGING_SQL, TRIP_SUMMARY_MODEL
 from refinery.plans.sales_jobs import RefreshLayout
+from refinery.sources.published import open_tables
 
 
 def published_models(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """One row per model of both refreshes: its rows, read by name, and how many of its checks failed."""
+    """One row per model of both refreshes: its rows, read by name, and how many of its checks failed.
+
+    A session whose catalog doesn't know the models gets them from the root folder.
+    """
     layout = RefreshLayout(root)
+    open_tables(spark, layout.warehouse, database)
     failed = (
         spark.read.parquet(layout.checks("sales"), layout.checks("trips"))
         .groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_checks"))

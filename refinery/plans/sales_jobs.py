@@ -3,11 +3,14 @@ check them, and the daily full refresh that chains them.
 
 Every output is replaced, never appended, so a rerun on the same delivery
 -- including a rerun after a run that stopped partway -- ends with exactly
-the outputs of one uninterrupted run.
+the outputs of one uninterrupted run. Tables, and everything that the full
+refresh leaves for readers, are published: until a replacement is complete,
+readers find the previous one whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from refinery.operators.quality import (
 from refinery.operators.sales_cleaning import SALES_COLUMNS, clean_sales, rejected_sales, stage_sales
 from refinery.operators.sales_models import genre_sales, yearly_summary
 from refinery.sources.files import csv_scan, parquet_overwrite, parquet_scan, raw_landing, zip_csv_scan
+from refinery.sources.published import create_database, publish, replace_table
 
 CLEANED = "cleaned"
 GENRE_SALES = "genre_sales"
@@ -53,7 +57,9 @@ class TransformOutputs:
     rejected: str | None
 
 
-def transform_job(spark: SparkSession, input_path: str, output_path: str, quarantine: bool = False) -> TransformOutputs:
+def transform_job(
+    spark: SparkSession, input_path: str, output_path: str, quarantine: bool = False, write: Callable[[DataFrame, str, str], str] = parquet_overwrite
+) -> TransformOutputs:
     """Clean a raw sales delivery and write ``<output>/cleaned`` and ``<output>/genre_sales``.
 
     The CSV is parsed once: every column is read as text (names from the
@@ -61,24 +67,24 @@ def transform_job(spark: SparkSession, input_path: str, output_path: str, quaran
     computed from the Parquet just written, which is columnar and typed, so
     the text is never parsed a second time. With ``quarantine`` the rows
     cleaning drops are also written, with their reasons, to
-    ``<output>/rejected`` (a second pass over the CSV).
+    ``<output>/rejected`` (a second pass over the CSV). ``write`` replaces one
+    output and returns where its files are.
     """
     reject_input_inside_output(input_path, output_path)
     raw = csv_scan(spark, input_path)
-    cleaned_path = parquet_overwrite(clean_sales(raw), output_path, CLEANED)
-    genre_path = parquet_overwrite(genre_sales(parquet_scan(spark, cleaned_path)), output_path, GENRE_SALES)
-    rejected_path = parquet_overwrite(rejected_sales(raw), output_path, REJECTED) if quarantine else None
+    cleaned_path = write(clean_sales(raw), output_path, CLEANED)
+    genre_path = write(genre_sales(parquet_scan(spark, cleaned_path)), output_path, GENRE_SALES)
+    rejected_path = write(rejected_sales(raw), output_path, REJECTED) if quarantine else None
     return TransformOutputs(cleaned_path, genre_path, rejected_path)
 
 
 def table_load_truncate(spark: SparkSession, dataset_path: str, table: str, location: str) -> DataFrame:
     """Replace table ``table``'s rows and schema with the Parquet dataset at ``dataset_path``.
 
-    The table is written at an explicit ``location``, so loading again works
+    The table is published at an explicit ``location``, so loading again works
     also in a new session whose catalog has never seen the table files.
     """
-    parquet_scan(spark, dataset_path).write.mode("overwrite").option("path", location).saveAsTable(table)
-    return spark.table(table)
+    return replace_table(parquet_scan(spark, dataset_path), table, location)
 
 
 def build_models(
@@ -103,11 +109,8 @@ def build_models(
     if materialize != "table" or database is None or location is None:
         raise ValueError("materialize='table' needs a database and a location")
     stg, mart = f"{database}.{STAGING_MODEL}", f"{database}.{MART_MODEL}"
-    staged.write.mode("overwrite").option("path", f"{_norm(location)}/{STAGING_MODEL}").saveAsTable(stg)
-    (
-        yearly_summary(spark.table(stg)).coalesce(1)
-        .write.mode("overwrite").option("path", f"{_norm(location)}/{MART_MODEL}").saveAsTable(mart)
-    )
+    staged = replace_table(staged, stg, f"{_norm(location)}/{STAGING_MODEL}")
+    replace_table(yearly_summary(staged).coalesce(1), mart, f"{_norm(location)}/{MART_MODEL}")
     return stg, mart
 
 
@@ -133,6 +136,7 @@ class RefreshLayout:
 
     @property
     def warehouse(self) -> str:
+        """The folder of the published tables, one folder each."""
         return f"{_norm(self.root)}/warehouse"
 
     def checks(self, feed: str) -> str:
@@ -171,8 +175,8 @@ def full_refresh(
     else:
         raise ValueError(f"unknown delivery format {delivery_format!r}")
     raw_landing(delivery, layout.raw)
-    outputs = transform_job(spark, layout.raw, layout.processed)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layout.warehouse}/{database}.db'")
+    outputs = transform_job(spark, layout.raw, layout.processed, write=publish)
+    create_database(spark, database, layout.warehouse)
     table = f"{database}.{SALES_TABLE}"
     table_load_truncate(spark, outputs.cleaned, table, f"{layout.warehouse}/{SALES_TABLE}")
     staging, mart = build_models(spark, table, materialize="table", database=database, location=layout.warehouse)

@@ -20,6 +20,7 @@ from refinery.operators.trips import (
 )
 from refinery.plans.sales_jobs import RefreshLayout, reject_input_inside_output, store_checks
 from refinery.sources.files import csv_scan, gzip_csv_scan, raw_landing
+from refinery.sources.published import create_database, replace_table
 
 # Types of the columns of trip reports; all others are text.
 TRIP_CSV_TYPES = (
@@ -79,15 +80,14 @@ def build_trip_models(spark: SparkSession, cleaned_path: str, database: str | No
     if location is None:
         raise ValueError("tables need a location")
     staging, summary = f"{database}.{TRIP_STAGING_MODEL}", f"{database}.{TRIP_SUMMARY_MODEL}"
-    staged.write.mode("overwrite").option("path", f"{location}/{TRIP_STAGING_MODEL}").saveAsTable(staging)
-    daily_trip_summary(spark.table(staging)).write.mode("overwrite").option("path", f"{location}/{TRIP_SUMMARY_MODEL}").saveAsTable(summary)
+    staged = replace_table(staged, staging, f"{location}/{TRIP_STAGING_MODEL}")
+    replace_table(daily_trip_summary(staged), summary, f"{location}/{TRIP_SUMMARY_MODEL}")
     return staging, summary
 
 
 def publish_trip_details(spark: SparkSession, raw: DataFrame, zones: DataFrame, table: str, location: str) -> DataFrame:
     """Replace the catalog table ``table`` with each trip once, named and timed, and return it read by name."""
-    trip_details(raw, zones).write.mode("overwrite").option("path", location).saveAsTable(table)
-    return spark.table(table)
+    return replace_table(trip_details(raw, zones), table, location)
 
 
 def check_trip_models(spark: SparkSession, staging: str = TRIP_STAGING_MODEL, summary: str = TRIP_SUMMARY_MODEL) -> DataFrame:
@@ -110,7 +110,7 @@ def trip_full_refresh(spark: SparkSession, delivery_path: str, root: str, databa
     raw_landing(read_trip_gzip(spark, delivery_path), raw_path)
     clean_trips_job(spark, raw_path, cleaned_path)
     if database is not None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layout.warehouse}/{database}.db'")
+        create_database(spark, database, layout.warehouse)
     staging, summary = build_trip_models(spark, cleaned_path, database, layout.warehouse)
     report = store_checks(check_trip_models(spark, staging, summary), layout.checks("trips"))
     return spark.table(summary), report

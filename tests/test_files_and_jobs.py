@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import gzip
 import os
-import shutil
 import zipfile
 
 import pytest
@@ -15,6 +14,7 @@ from refinery.plans import cli
 from refinery.plans import sales_jobs as sj
 from refinery.plans import trip_jobs as tj
 from refinery.sources import files as fs
+from refinery.sources.published import current_version, read_published
 from tests.compare import assert_same_rows
 
 # A small made-up sales delivery: repeated rank 8, a NULL global total,
@@ -129,7 +129,7 @@ def test_header_only_delivery_gives_empty_outputs_and_passes(spark, tmp_path):
     delivery = _zip_delivery(tmp_path, "empty", HEADER + "\n")
     mart = sj.full_refresh(spark, delivery, str(tmp_path / "root"), "empty_refresh_test")
     assert mart.count() == 0
-    assert spark.read.parquet(str(tmp_path / "root" / "processed" / "genre_sales")).count() == 0
+    assert read_published(spark, str(tmp_path / "root" / "processed"), "genre_sales").count() == 0
 
 
 def test_gzip_files_give_the_same_rows(spark, tmp_path):
@@ -241,7 +241,7 @@ def test_full_refresh_is_repeatable_and_replaces_earlier_deliveries(spark, tmp_p
     second = sj.full_refresh(spark, current, root, "refresh_test").collect()
     assert first == second
     assert [r.year for r in first] == [2001, 2002]
-    names = {r[0] for r in spark.read.parquet(f"{root}/processed/cleaned").select("Name").collect()}
+    names = {r[0] for r in read_published(spark, f"{root}/processed", "cleaned").select("Name").collect()}
     assert "Old Title" not in names and "Extra" not in names
     landed = {r[0] for r in fs.csv_scan(spark, f"{root}/raw/game_sales").select("name").collect()}
     assert "Old Title" not in landed
@@ -253,9 +253,9 @@ def test_refresh_restarts_cleanly_after_a_partial_run(spark, tmp_path):
     root = str(tmp_path / "root")
     uninterrupted = sj.full_refresh(spark, delivery, root, "restart_test").collect()
     # Simulate a run that stopped after landing and half of the cleaned write.
-    shutil.rmtree(f"{root}/processed/genre_sales")
-    part = next(p for p in os.listdir(f"{root}/processed/cleaned") if p.endswith(".parquet"))
-    os.remove(f"{root}/processed/cleaned/{part}")
+    cleaned = current_version(spark, f"{root}/processed", "cleaned")
+    os.remove(f"{cleaned}/_SUCCESS")
+    os.remove(f"{cleaned}/{next(p for p in os.listdir(cleaned) if p.endswith('.parquet'))}")
     assert sj.full_refresh(spark, delivery, root, "restart_test").collect() == uninterrupted
 
 
