@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators.trip_demand import trip_details
 from refinery.operators.trips import (
+    TRIP_COLUMNS,
     TRIP_STAGING_MODEL,
     TRIP_SUMMARY_MODEL,
     clean_trips,
@@ -20,6 +21,7 @@ from refinery.operators.trips import (
 )
 from refinery.plans.sales_jobs import RefreshLayout, reject_input_inside_output, store_checks
 from refinery.sources.files import csv_scan, gzip_csv_scan, raw_landing
+from refinery.sources.layouts import csv_scan_by_name
 from refinery.sources.published import create_database, replace_table
 
 # Types of the columns of trip reports; all others are text.
@@ -52,6 +54,11 @@ def read_trip_gzip(spark: SparkSession, path: str) -> DataFrame:
     return typed_trips(gzip_csv_scan(spark, path))
 
 
+def read_trip_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trip CSV files under ``path`` from periods with different columns, as one table of all trip columns."""
+    return typed_trips(csv_scan_by_name(spark, path, TRIP_COLUMNS))
+
+
 def clean_trips_job(spark: SparkSession, input_path: str, output_path: str) -> str:
     """Read raw trip CSV, reduce both times to dates, keep trips with passengers, overwrite Parquet at ``output_path``."""
     reject_input_inside_output(input_path, output_path)

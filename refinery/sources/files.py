@@ -48,8 +48,8 @@ def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False, **options) -> DataFrame:
-    """Read one CSV file, a folder or a glob of CSV files with headers as one table.
+def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, infer: bool = False, **options) -> DataFrame:
+    """Read one CSV file, a folder, a glob or a list of CSV files with headers as one table.
 
     Without ``schema`` the column names come from the header and every
     column is text (``infer=True`` asks Spark to infer types instead, which
