@@ -24,7 +24,7 @@ def _storage(spark: SparkSession, path: str):
     return hadoop, hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _folders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, in order; none if it doesn't exist."""
     folder, store = _storage(spark, path)
     if not store.exists(folder):
@@ -35,7 +35,7 @@ def _folders(spark: SparkSession, path: str) -> list[str]:
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The folder of the newest complete version of ``<root>/<name>``, or None."""
     path = f"{root.rstrip('/')}/{name}"
-    for version in reversed(_folders(spark, path)):
+    for version in reversed(subfolders(spark, path)):
         mark, store = _storage(spark, f"{path}/{version}/{_MARK}")
         if version.startswith(_PREFIX) and store.exists(mark):
             return f"{path}/{version}"
@@ -48,7 +48,7 @@ def publish(df: DataFrame, root: str, name: str) -> str:
     ``df`` may read the version that it replaces.
     """
     path = f"{root.rstrip('/')}/{name}"
-    numbers = [int(x.split("-")[1]) for x in _folders(df.sparkSession, path) if x.startswith(_PREFIX)]
+    numbers = [int(x.split("-")[1]) for x in subfolders(df.sparkSession, path) if x.startswith(_PREFIX)]
     folder = f"{path}/{_PREFIX}{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
     return folder
@@ -64,7 +64,7 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_partitions(spark: SparkSession, root: str, column: str, schema: str | None = None) -> DataFrame:
     """All datasets ``<root>/<column>=<value>`` as one table with ``column``, each in its current version."""
-    names = [x for x in _folders(spark, root) if x.startswith(f"{column}=")]
+    names = [x for x in subfolders(spark, root) if x.startswith(f"{column}=")]
     folders = [x for x in (current_version(spark, root, name) for name in names) if x]
     if not folders:
         raise FileNotFoundError(f"nothing published at {root}")
@@ -110,7 +110,7 @@ def open_tables(spark: SparkSession, root: str, database: str) -> list[str]:
     because another one was in use when they were published.
     """
     create_database(spark, database, root)
-    found = {name: current_version(spark, root, name) for name in _folders(spark, root)}
+    found = {name: current_version(spark, root, name) for name in subfolders(spark, root)}
     for name, folder in found.items():
         if folder:
             point_table(spark, f"{database}.{name}", folder)

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.parsing import to_cents
 from refinery.operators.trips import TRIP_IDENTITY, pickup_ts
+from refinery.sources.published import subfolders
 
 # Trip reports as stored: the schema a file stream of raw reports is read with.
 TRIP_RECORD_SCHEMA = (
@@ -303,37 +304,39 @@ def start_window_counts(
 
 
 def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each distinct trip once, with its earliest arrival, to ``<output>/batch_id=<n>``.
+    """Write each distinct trip once, as it first arrives, to ``<output>/pickup_date=<date>/batch_id=<n>``.
 
     Two reports are the same trip when all columns but ``received_at`` are
-    equal (NULL equal to NULL). A streaming aggregate keeps, per trip, the
-    earliest ``received_at`` and the micro-batch time at which the trip was
-    first and last seen (``current_timestamp`` is the batch time in a
-    stream). The sink writes only trips whose first and last sighting are
-    the current batch -- trips new in this batch -- so a trip resent later is
-    never written again, and copies within one batch resolve to the
-    earliest. State holds one row per distinct trip.
+    equal (NULL equal to NULL). Copies within a micro-batch resolve to the
+    earliest. What is left is compared with the trips that earlier batches wrote,
+    and only with those of the same pickup dates, so the stream keeps no state
+    and a batch costs no more after a year. A batch that runs again after a stop
+    compares with the same earlier batches and replaces its own files. Trips
+    without a readable pickup date share one folder.
     """
-    firsts = stream.withColumn("_seen", F.current_timestamp()).groupBy(*TRIP_IDENTITY).agg(
-        F.min("received_at").alias("received_at"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"),
-    )
+    date = F.coalesce(pickup_ts().cast("date").cast("string"), F.lit("none"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.filter(F.col("_first_seen") == F.col("_last_seen"))
-            .drop("_first_seen", "_last_seen")
-            .write.mode("overwrite")
-            .parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-        )
+        spark = batch.sparkSession
+        trips = batch.groupBy(*TRIP_IDENTITY).agg(F.min("received_at").alias("received_at")).withColumn("pickup_date", date).persist()
+        try:
+            dates = {f"pickup_date={row.pickup_date}" for row in trips.select("pickup_date").distinct().collect()}
+            folders = [f"{output}/{name}" for name in subfolders(spark, output) if name in dates]
+            fresh = trips
+            if folders:
+                written = spark.read.schema(trips.withColumn("batch_id", F.lit(0)).schema).option("basePath", output).parquet(*folders)
+                trip = F.struct(*TRIP_IDENTITY).alias("trip")
+                earlier = written.where(F.col("batch_id") < batch_id).select(trip)
+                fresh = trips.withColumn("trip", trip).join(earlier, "trip", "left_anti").drop("trip")
+            (
+                fresh.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "pickup_date")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date", "batch_id").parquet(output)
+            )
+        finally:
+            trips.unpersist()
 
-    writer = (
-        firsts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .queryName("trip_dedup")
-    )
+    output = output.rstrip("/")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).queryName("trip_dedup")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

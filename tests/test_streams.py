@@ -110,8 +110,16 @@ def test_dedup_keeps_each_trip_once_at_first_arrival(spark, odd_trips, tmp_path)
     out, ck = str(tmp_path / "dedup"), str(tmp_path / "ck_dedup")
     _replay(spark, odd_trips, tmp_path, lambda s: ts.start_dedup(s, out, ck))
     got = ts.dedup_view(spark, out)
-    want = odd_trips.groupBy(*TRIP_IDENTITY).agg(F.min("received_at").alias("received_at"))
-    assert_same_rows(got.collect(), want.collect())
+    want = odd_trips.groupBy(*TRIP_IDENTITY).agg(F.min("received_at").alias("received_at")).collect()
+    assert_same_rows(got.collect(), want)
+    # A stop between writing a batch and noting it down: the last batch runs again, and nothing is written twice.
+    last = max(int(name) for name in os.listdir(f"{ck}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    query = ts.start_dedup(ts.trip_file_stream(spark, str(tmp_path / "incoming"), 1), out, ck)
+    _run(query)
+    assert query.lastProgress["batchId"] == last and not query.lastProgress["stateOperators"]
+    assert_same_rows(ts.dedup_view(spark, out).collect(), want)
 
 
 def test_sales_file_ingest_processes_each_file_once(spark, odd_dir, tmp_path):
