@@ -121,71 +121,110 @@ def gzip_csv_scan(
     return df
 
 
+def _open_archive(source):
+    """A zip archive from its bytes, or from its path: then only the parts that are asked for are read."""
+    import io
+    import zipfile
+
+    from pyarrow import fs
+
+    if not isinstance(source, str):
+        return zipfile.ZipFile(io.BytesIO(source))
+    local = source.removeprefix("file:")
+    store, place = (fs.LocalFileSystem(), f"/{local.lstrip('/')}") if local != source else fs.FileSystem.from_uri(source)
+    return zipfile.ZipFile(store.open_input_file(place))
+
+
+def _csv_members(archive, suffix: str) -> list[str]:
+    return [x.filename for x in archive.infolist() if not x.is_dir() and x.filename.lower().endswith(suffix)]
+
+
+def _member_rows(archive, member: str, columns: list[str], chunk_rows: int):
+    """The rows of a CSV member in batches, its columns matched by name."""
+    import csv
+    import io
+    from itertools import islice
+
+    import pandas as pd
+
+    csv.field_size_limit(2**31 - 1)
+    with archive.open(member) as stream:
+        reader = csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), quoting=csv.QUOTE_NOTNULL)
+        header = next(reader, None)
+        if header is None:
+            return
+        lowered = [(name or "").lower() for name in header]
+        try:
+            order = [lowered.index(c.lower()) for c in columns]
+        except ValueError as err:
+            raise ValueError(f"{member}: header {header} lacks {columns}") from err
+        records = filter(None, reader)  # a blank line has no fields
+        while rows := [[rec[i] if i < len(rec) else None for i in order] for rec in islice(records, chunk_rows)]:
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+
 def zip_csv_scan(
     spark: SparkSession,
     path: str,
     columns: Iterable[str],
     member_suffix: str = ".csv",
     chunk_rows: int = 50_000,
+    most_tasks: int = 10_000,
 ) -> DataFrame:
     """Rows of every CSV member of the zip archives under ``path``, all columns text.
 
-    Spark has no zip codec, so archives are loaded as binary files and
-    unpacked by ``mapInPandas``: one task per archive group, members read
-    from memory (nothing is extracted to disk), rows emitted in batches of
-    ``chunk_rows``. Members not ending in ``member_suffix`` are skipped.
-    Each member's header is matched to ``columns`` by name; an empty,
-    unquoted field is NULL. An archive is held in memory by one task, so
-    archives must stay below the binary-file limit of 2 GB each.
+    Spark has no zip codec. The archives' directories are read first, for a table
+    of their members; the members are then dealt out to tasks and read as
+    streams, so that one large archive keeps many tasks busy and none holds a
+    member or an archive in memory. Members not ending in ``member_suffix`` are
+    skipped. Each member's header is matched to ``columns`` by name; an empty,
+    unquoted field is NULL.
+
+    That takes storage which Python can open too (local or shared folders, and
+    object stores known to Arrow). From any other, each archive is loaded by one
+    task through Spark, and must stay below 2 GB.
     """
-    columns = list(columns)
+    columns, suffix = list(columns), member_suffix.lower()
     schema = text_schema(columns)
-    suffix = member_suffix.lower()
-
-    def unpack(batches):
-        import csv
-        import io
-        import zipfile
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").option("recursiveFileLookup", "true").load(path)
 
+    def list_members(batches):
         import pandas as pd
 
-        def emit(rows):
-            return pd.DataFrame(rows, columns=columns, dtype=object)
+        for batch in batches:
+            for source in batch["path"]:
+                with _open_archive(source) as archive:
+                    yield pd.DataFrame({"path": source, "member": _csv_members(archive, suffix)}, dtype=object)
+
+    def read_members(batches):
+        for batch in batches:
+            for source, members in batch.groupby("path")["member"]:
+                with _open_archive(source) as archive:
+                    for member in members:
+                        yield from _member_rows(archive, member, columns, chunk_rows)
 
+    def read_archives(batches):
         for batch in batches:
             for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(suffix):
-                            continue
-                        with archive.open(info) as member:
-                            text = io.TextIOWrapper(member, encoding="utf-8-sig", newline="")
-                            reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-                            header = next(reader, None)
-                            if header is None:
-                                continue
-                            lowered = [h.lower() if h is not None else "" for h in header]
-                            try:
-                                order = [lowered.index(c.lower()) for c in columns]
-                            except ValueError as err:
-                                raise ValueError(f"{info.filename}: header {header} lacks {columns}") from err
-                            rows = []
-                            for rec in filter(None, reader):  # a blank line has no fields
-                                rows.append([rec[i] if i < len(rec) else None for i in order])
-                                if len(rows) >= chunk_rows:
-                                    yield emit(rows)
-                                    rows = []
-                            if rows:
-                                yield emit(rows)
-
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("content")
-    )
-    return archives.mapInPandas(unpack, schema)
+                with _open_archive(content) as archive:
+                    for member in _csv_members(archive, suffix):
+                        yield from _member_rows(archive, member, columns, chunk_rows)
+
+    first = archives.select("path").first()
+    if first is None or not _opens(first.path):
+        return archives.select("content").mapInPandas(read_archives, schema)
+    members = archives.select("path").mapInPandas(list_members, text_schema(["path", "member"]))
+    tasks = min(max(members.count(), 1), most_tasks)
+    return members.repartition(tasks).mapInPandas(read_members, schema)
+
+
+def _opens(path: str) -> bool:
+    """Whether Python can open the archive without Spark."""
+    try:
+        with _open_archive(path):
+            return True
+    except (OSError, ValueError, NotImplementedError):  # what Arrow raises for storage that it doesn't know or can't reach
+        return False
 
 
 def raw_landing(df: DataFrame, raw_path: str, partitions: int | None = None, rows_per_file: int = 500_000) -> str:

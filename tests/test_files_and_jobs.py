@@ -119,6 +119,32 @@ def test_zip_members_give_the_same_rows(spark, tmp_path):
     assert_same_rows(got, _raw_rows(spark, str(tmp_path / "plain")))
 
 
+def test_members_of_one_archive_are_read_by_several_tasks(spark, tmp_path):
+    members = {f"{i}.csv": f"a,b\n{i},{'x' * 200_000}\n{i},\n" for i in range(12)}
+    _zip(tmp_path / "it's one" / "many.zip", members | {"none.csv": "", "notes.txt": "made-up notes"})
+    rows = fs.zip_csv_scan(spark, str(tmp_path / "it's one"), ["b", "a"])
+    found = rows.select("a", F.length("b").alias("n"), F.spark_partition_id().alias("task")).collect()
+    assert sorted((int(r.a), r.n or 0) for r in found) == [(i, n) for i in range(12) for n in (0, 200_000)]
+    assert len({r.task for r in found}) > 3
+
+
+def test_archives_over_two_gigabytes_are_read(spark, tmp_path):
+    small = _zip(tmp_path / "small" / "s.zip", {"a.csv": "a\n1\n2\n"})
+    (tmp_path / "large").mkdir()
+    with open(small, "rb") as archive, open(tmp_path / "large" / "l.zip", "wb") as large:
+        large.seek(2_200_000_000)  # an archive may follow any other bytes; these take no room on disk
+        large.write(archive.read())
+    assert sorted(r.a for r in fs.zip_csv_scan(spark, str(tmp_path / "large"), ["a"]).collect()) == ["1", "2"]
+
+
+def test_archives_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    _zip(tmp_path / "d" / "one.zip", {"a.csv": "a\n1\n", "b.csv": "A\n2\n"})
+    monkeypatch.setattr(fs, "_opens", lambda path: False)
+    assert sorted(r.a for r in fs.zip_csv_scan(spark, str(tmp_path / "d"), ["a"]).collect()) == ["1", "2"]
+    (tmp_path / "none").mkdir()
+    assert fs.zip_csv_scan(spark, str(tmp_path / "none"), ["a"]).collect() == []
+
+
 def test_zip_member_with_byte_order_mark(spark, tmp_path):
     _zip(tmp_path / "d" / "bom.zip", {"a.csv": "\ufeff" + "\n".join([HEADER, LINES[0]]) + "\n"})
     got = fs.zip_csv_scan(spark, str(tmp_path / "d"), HEADER.split(",")).collect()
