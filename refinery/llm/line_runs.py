@@ -1,8 +1,10 @@
-"""Removal of repeated lines.
+"""Removal of repeated lines by winnowing.
 
-Every few consecutive lines are hashed together, and long lines also alone. For
-each hash the first place in the collection is looked up, and the lines at all
-its later places are removed. Everything is column expressions and joins.
+Of every few consecutive lines, the one with the smallest hash is selected. Equal
+stretches of lines select the same one, so every repeated run shares a selected
+line, and only about two lines in three are compared at all. Where a selected
+line recurs, the match is extended to the lines before and after it, and the run
+is removed at all places but the first. Everything is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -15,14 +17,24 @@ from refinery.llm.words import let, swap
 from refinery.sources.tables import read_table
 
 
-def _hashed(lines: Column, run: int, alone: int) -> Column:
-    """A hash and the places of every ``run`` consecutive lines, and of every line of ``alone`` bytes or more."""
-    starts = lambda x, n: F.slice(x, 1, F.greatest(F.size(x) - (n - 1), F.lit(0)))
-    several = F.transform(starts(lines, run), lambda _, i: let(F.slice(lines, i + 1, run), lambda x: F.struct(F.xxhash64(x["hash"]).alias("hash"), x["at"].alias("places"))))
-    single = F.transform(F.filter(lines, lambda x: x["size"] >= alone), lambda x: F.struct(F.xxhash64(F.array(x["hash"])).alias("hash"), F.array(x["at"]).alias("places")))
+def _selected(lines: Column, run: int, alone: int) -> Column:
+    """The smallest of every ``run`` consecutive lines with its neighbours that far, and every line of ``alone`` bytes or more by itself."""
+    starts = F.slice(lines, 1, F.greatest(F.size(lines) - (run - 1), F.lit(0)))
+    smallest = F.array_distinct(F.transform(starts, lambda _, i: F.array_min(F.slice(lines, i + 1, run))))
+    around = lambda x: let(F.greatest(x["place"] - (run - 1), F.lit(0)), lambda first: F.slice(lines, first + 1, x["place"] + run - first))
+    own = lambda x, near: F.struct(x["hash"].alias("mark"), near["hash"].alias("hashes"), near["at"].alias("places"))
+    several = F.transform(smallest, lambda x: let(around(x), lambda near: own(x, near)))
+    single = F.transform(F.filter(lines, lambda x: x["size"] >= alone), lambda x: own(x, F.array(x)))
     return F.concat(several, single)
 
 
+def _runs(run: int) -> Column:
+    """A hash and the places of every run of lines among a selected line and its neighbours."""
+    length = F.least(F.size("hashes"), F.lit(run))
+    starts = F.sequence(F.lit(0), F.size("hashes") - length)
+    return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("hashes", i + 1, length)).alias("hash"), F.slice("places", i + 1, length).alias("places")))
+
+
 def _without(lines: Column, removed: Column) -> Column:
     """``lines`` without those at the sorted places ``removed``."""
     borders = F.concat(F.array(F.lit(-1)), removed, F.array(F.size(lines)))
@@ -43,17 +55,21 @@ def remove_repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id
     a line don't count. Rows equal in key and text get equal results. A null text
     stays null and has no lines. Columns named like the counts are replaced.
 
-    Runs a job: the line hashes of all rows go to the checkpoint folder once.
+    Runs a job: the selected lines' hashes go to the checkpoint folder once.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     trimmed = F.transform(F.split(text, "\n"), lambda x, i: F.struct(F.trim(swap(x, "\t\x0b\x0c\r", " ")).alias("line"), i.alias("at")))
     filled = F.filter(trimmed, lambda x: x["line"] != "")
-    lines = F.transform(filled, lambda x: F.struct(F.xxhash64(x["line"]).alias("hash"), F.octet_length(x["line"]).alias("size"), x["at"].alias("at")))
-    hashed = cut_lineage(docs.select(doc.alias("doc"), F.explode(let(lines, lambda x: _hashed(x, run, alone))).alias("hashed")).select("doc", "hashed.*"))
-
-    first = hashed.groupBy("hash").agg(F.min(F.struct("doc", "places")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    fields = lambda x, i: F.struct(F.xxhash64(x["line"]).alias("hash"), i.alias("place"), x["at"].alias("at"), F.octet_length(x["line"]).alias("size"))
+    selected = let(F.transform(filled, fields), lambda x: _selected(x, run, alone))
+    selected = cut_lineage(docs.select(doc.alias("doc"), F.explode(selected).alias("line")).select("doc", "line.*"))
+    recurring = selected.groupBy("mark").agg(F.count("*").alias("copies")).where("copies > 1").select("mark")
+    runs = selected.join(recurring, "mark").select("doc", F.inline(_runs(run)))
+
+    place = F.struct("doc", "places")
+    first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     removed = (
-        hashed.join(first, "hash").where("doc != first.doc OR places != first.places")
+        runs.join(first, "hash").where("doc != first.doc OR places != first.places")
         .select("doc", F.explode("places").alias("at"))
         .groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("removed"))
     )

@@ -237,3 +237,27 @@ def test_mix_meets_its_targets(docs):
     assert mixing.capped_targets({"a": 10, "b": 1000}, {"a": 1, "b": 1}) == {"a": 30.0, "b": 980.0}
     first, second = (sorted((r.doc_id or -1, r.text or "") for r in mixing.mix_documents(docs).collect()) for _ in range(2))
     assert first == second and max(Counter(first).values()) <= 6  # one row is there twice
+
+
+@pytest.mark.parametrize(("run", "alone"), [(2, 4), (3, 99), (4, 3)])
+def test_line_runs_against_brute_force(spark, run, alone):
+    rng = random.Random(run)
+    lines = ["a", "b", " c\t", "d", "", "eeee", "ff"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 14))) for _ in range(60)] + [None, "eeee", "a\n" * 9]
+    rows = [(i if i % 7 else None, t, 5) for i, t in enumerate(texts)] + [(3, texts[3], 5), (4, texts[5], 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed long").repartition(3)
+    # Equal keys are ordered by a hash of the text, as in the operator.
+    order = {(r.doc_id, r.text): (r.doc_id is not None, r.doc_id or 0, r.h) for r in docs.select("doc_id", "text", F.xxhash64("text").alias("h")).collect()}
+    places = {}  # rows equal in key and text are one document
+    for row in order:
+        filled = [(i, line.strip()) for i, line in enumerate((row[1] or "").split("\n")) if line.strip()]
+        windows = [filled[i : i + run] for i in range(len(filled) - run + 1)] + [[x] for x in filled if len(x[1]) >= alone]
+        for window in windows:
+            places.setdefault(tuple(line for _, line in window), set()).add((order[row], row, tuple(i for i, _ in window)))
+    gone = {}
+    for found in places.values():
+        for _, row, at in sorted(found, key=lambda x: (x[0], x[2]))[1:]:
+            gone.setdefault(row, set()).update(at)
+    want = [(k, None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get((k, t), ())), len(gone.get((k, t), ()))) for k, t, _ in rows]
+    found = line_runs.remove_repeated_runs(docs, run=run, alone=alone).select("doc_id", "text", "n_removed").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
