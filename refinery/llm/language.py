@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +23,20 @@ from refinery.sources.tables import read_table
 
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-_SLOTS = 1 << 21
 
 
 @dataclass(frozen=True)
 class Features:
     """Hashes of the known words or n-grams, and their log frequency in each language."""
 
-    hashes: np.ndarray
+    hashes: np.ndarray  # ascending
     scores: np.ndarray  # one row per language, one column per feature
 
-    @cached_property
-    def slots(self) -> np.ndarray:
-        """Feature index by the low bits of its hash, -1 where empty; laid out in the tasks, so it isn't sent to them."""
-        slots = np.full(_SLOTS, -1, np.int32)
-        # Written from the rarest to the most frequent: the frequent one keeps a shared slot.
-        slots[(self.hashes[::-1] & np.uint64(_SLOTS - 1)).astype(np.int64)] = np.arange(len(self.hashes), dtype=np.int32)[::-1]
-        return slots
-
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The index of each hash, or -1."""
         if not len(self.hashes):
-            return np.full(len(hashes), -1, np.int32)
-        index = self.slots[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)]
+            return np.full(len(hashes), -1, np.int64)
+        index = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[index] == hashes, index, -1)
 
 
@@ -139,7 +129,8 @@ def fit_language_model(
             for lang, count in row.counts:
                 times[code[lang], i] += count
         hashes = np.array([row.feature for row in own], np.int64).view(np.uint64)
-        features.append(Features(hashes, np.log(times / times.sum(axis=1, keepdims=True)).astype(np.float32)))
+        order = np.argsort(hashes)
+        features.append(Features(hashes[order], np.log(times / times.sum(axis=1, keepdims=True)).astype(np.float32)[:, order]))
     return LanguageModel(languages, tuple(features))
 
 
@@ -153,7 +144,7 @@ def _score(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.nd
     parts = [(model.features[0], index[known], owner[known], None)]
     at, left, word = text.positions(np.flatnonzero(~known))
     for n in range(LONGEST_GRAM, 0, -1):
-        index = np.full(len(at), -1, np.int32)
+        index = np.full(len(at), -1)
         fits = left >= n
         index[fits] = model.features[n].find(text.grams(n)[at[fits]])
         hit = index >= 0

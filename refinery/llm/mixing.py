@@ -99,11 +99,15 @@ def route(pools: Sequence[tuple[frozenset, int]], quotas: Mapping[str | None, in
 
 @dataclass(frozen=True)
 class Mix:
-    """Size and target of each source, and per pool of documents the whole passes and the last order number of a further one."""
+    """Size and target of each source, and how far each pool of documents is taken.
+
+    That is a number of whole passes, then all documents up to the order number
+    ``last``, and the one with the number ``extra`` that best fills what is left.
+    """
 
     sizes: dict[str | None, int]
     targets: dict[str | None, float]
-    pools: DataFrame  # pool, passes, last
+    pools: DataFrame  # pool, passes, last, extra
 
 
 def _pool(sources: Column) -> Column:
@@ -153,15 +157,22 @@ def plan_mix(sized: DataFrame, weights=None, seed: int = 0, most_pools: int = 10
         .select("pool", "bucket", "before", "rest")
     )
     running = F.col("before") + F.sum("size").over(Window.partitionBy("pool").orderBy("place"))
-    nearest = (
-        rows.join(cuts, ["pool", "bucket"])
-        .withColumn("off", F.abs(running - F.col("rest")))
-        .groupBy("pool")
-        .agg(F.min("off").alias("off"), F.min_by("place", "off").alias("place"), F.first(F.col("rest") - F.col("before")).alias("short"), F.first("bucket").alias("bucket"))
-        .select("pool", F.when(F.col("off") <= F.col("short"), F.col("place")).otherwise(F.shiftleft("bucket", 64 - _BUCKET_BITS) - 1).alias("last"))
+    within = F.when(running <= F.col("rest"), F.struct("place", running.alias("reached")))
+    ends = (
+        rows.join(cuts, ["pool", "bucket"]).withColumn("within", within)
+        .groupBy("pool").agg(F.max("within").alias("within"), F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("rest").alias("rest"))
+        .select(
+            "pool", F.coalesce("within.place", F.shiftleft("bucket", 64 - _BUCKET_BITS) - 1).alias("last"),
+            (F.col("rest") - F.coalesce("within.reached", "before")).alias("gap"),
+        )
     )
-    pools = wanted.join(nearest, "pool", "left").select("pool", "passes", F.coalesce("last", F.lit(-(2**63))).alias("last")).collect()
-    return Mix(sizes, targets, spark.createDataFrame(pools, "pool string, passes long, last long"))
+    # Few and large documents leave a wide gap; one later document of about its size fills it.
+    ends = spark.createDataFrame(ends.collect(), ends.schema)
+    off = F.abs(F.col("gap") - F.col("size"))
+    extras = rows.join(ends, "pool").where((F.col("place") > F.col("last")) & (off < F.col("gap"))).groupBy("pool").agg(F.min_by("place", F.struct(off, "place")).alias("extra"))
+    none = F.lit(-(2**63))
+    pools = wanted.join(ends, "pool", "left").join(extras, "pool", "left").select("pool", "passes", F.coalesce("last", none).alias("last"), F.coalesce("extra", none).alias("extra"))
+    return Mix(sizes, targets, spark.createDataFrame(pools.collect(), pools.schema))
 
 
 def times_taken(docs: DataFrame, mix: Mix, sources: Column, place: Column, name: str = "times") -> DataFrame:
@@ -174,7 +185,7 @@ def times_taken(docs: DataFrame, mix: Mix, sources: Column, place: Column, name:
     return (
         docs.withColumns({"mix_of": _pool(sources), "mix_place": place})
         .join(plan, F.col("mix_of") == F.col("mix_pool"), "left")
-        .withColumn(name, F.col("mix_passes") + (F.col("mix_place") <= F.col("mix_last")).cast("long"))
+        .withColumn(name, F.col("mix_passes") + ((F.col("mix_place") <= F.col("mix_last")) | (F.col("mix_place") == F.col("mix_extra"))).cast("long"))
         .drop("mix_of", "mix_place", *plan.columns)
     )
 

@@ -29,7 +29,8 @@ PATTERNS = {
 KINDS = (*PATTERNS, "pem_key", "encoded_key", "signed_token")
 
 _PEM = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Tried once per run of token characters, from the run's first eyJ on, so that long runs take linear time.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))(eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*)")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{44,}={0,2}")
 _HEX_KEY = re.compile(r"(?:[0-9a-f]{2})+|(?:[0-9A-F]{2})+")
 
@@ -98,7 +99,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "PRIVATE KEY-----" in text:
         found += [("pem_key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_unbase64(m[1]))]
     if "eyJ" in text:
-        found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _signed(m[0])]
+        found += [("signed_token", *m.span(1)) for m in _TOKEN.finditer(text) if _signed(m[1])]
     for m in _ENCODED.finditer(text):
         run = m[0]
         if is_private_key(bytes.fromhex(run) if _HEX_KEY.fullmatch(run) else _unbase64(run)):

@@ -261,3 +261,43 @@ def test_line_runs_against_brute_force(spark, run, alone):
     want = [(k, None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get((k, t), ())), len(gone.get((k, t), ()))) for k, t, _ in rows]
     found = line_runs.remove_repeated_runs(docs, run=run, alone=alone).select("doc_id", "text", "n_removed").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
+
+
+def test_long_runs_of_token_starts_are_scanned_quickly():
+    import time
+
+    header = base64.urlsafe_b64encode(b'{"alg":"none"}').decode().rstrip("=")  # made up, signed with nothing
+    text = "eyJ" * 350_000 + f" x_{header}.e30.sig ."
+    start = time.perf_counter()
+    found = secrets.secret_spans(text)
+    assert time.perf_counter() - start < 2
+    assert [(kind, text[a:b]) for kind, a, b in found] == [("signed_token", f"{header}.e30.sig")]
+
+
+def test_secret_findings_of_rows(spark):
+    # Made-up credentials in a table with clashing columns.
+    rows = [(1, "AKIA" + "A1" * 6 + " AKIASHORT", "x"), (None, "0" * 31 + " " + "ab" * 16, "x"), (3, None, "x"), (1, "API_key='abcdefgh'", "x")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, secrets string")).collect()
+    assert sorted(((r.doc_id or 0, [tuple(x) for x in r.secrets]) for r in found), key=repr) == sorted(
+        [(1, [("access", 0, 16)]), (0, [("hex", 32, 64)]), (3, []), (1, [("assign", 0, 17)])], key=repr)
+
+
+def test_every_source_of_a_mix_comes_near_its_target(spark):
+    rng = random.Random(8)
+    sizes = {"a": [rng.randint(1, 900) for _ in range(40)], "b": [rng.randint(1, 60) for _ in range(200)], None: [2000, 900, 300, 150, 70, 30, 10, 5]}
+    rows = [(i, "w " * n, source) for source, own in sizes.items() for i, n in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    for row in mixing.mix_documents(docs).collect():
+        taken[row.source] += len(row.text) // 2
+    targets = mixing.capped_targets({s: sum(x) for s, x in sizes.items()}, {"a": 1, "b": 2, None: 3})
+    for source, target in targets.items():
+        assert taken[source] == pytest.approx(target, rel=0.02)
+
+
+def test_known_language_keeps_columns_named_like_its_results(spark):
+    rows = [(i, "kato miro sule " * 3, "aa" if i % 3 else None, i * 0.5, "own") for i in range(12)] + [(99, "12 !", "aa", 1.0, "own"), (98, None, None, 2.0, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(*row[:2], "aa", *row[3:]) for row in rows[:12]]
