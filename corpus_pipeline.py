@@ -24,9 +24,12 @@ from refinery.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in."""
-    found = language.identify_language(docs, language.fit_language_model(docs), keep=docs.columns)
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # none is called like a result
+    found = language.identify_language(numbered, language.fit_language_model(docs), f"c{docs.columns.index('text')}", numbered.columns)
     told = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return told.select(*(
+        (F.coalesce(number, "lang_pred") if c == "lang" else F.col(number)).alias(c) for c, number in zip(docs.columns, numbered.columns, strict=True)
+    ))
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
