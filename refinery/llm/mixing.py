@@ -169,7 +169,7 @@ def plan_mix(sized: DataFrame, weights=None, seed: int = 0, most_pools: int = 10
     # Few and large documents leave a wide gap; one later document of about its size fills it.
     ends = spark.createDataFrame(ends.collect(), ends.schema)
     off = F.abs(F.col("gap") - F.col("size"))
-    extras = rows.join(ends, "pool").where((F.col("place") > F.col("last")) & (off < F.col("gap"))).groupBy("pool").agg(F.min_by("place", F.struct(off, "place")).alias("extra"))
+    extras = rows.join(F.broadcast(ends), "pool").where((F.col("place") > F.col("last")) & (off < F.col("gap"))).groupBy("pool").agg(F.min_by("place", F.struct(off, "place")).alias("extra"))
     none = F.lit(-(2**63))
     pools = wanted.join(ends, "pool", "left").join(extras, "pool", "left").select("pool", "passes", F.coalesce("last", none).alias("last"), F.coalesce("extra", none).alias("extra"))
     return Mix(sizes, targets, spark.createDataFrame(pools.collect(), pools.schema))
@@ -184,7 +184,7 @@ def times_taken(docs: DataFrame, mix: Mix, sources: Column, place: Column, name:
     plan = mix.pools.select(*(F.col(c).alias(f"mix_{c}") for c in mix.pools.columns))
     return (
         docs.withColumns({"mix_of": _pool(sources), "mix_place": place})
-        .join(plan, F.col("mix_of") == F.col("mix_pool"), "left")
+        .join(F.broadcast(plan), F.col("mix_of") == F.col("mix_pool"), "left")
         .withColumn(name, F.col("mix_passes") + ((F.col("mix_place") <= F.col("mix_last")) | (F.col("mix_place") == F.col("mix_extra"))).cast("long"))
         .drop("mix_of", "mix_place", *plan.columns)
     )
