@@ -1,11 +1,14 @@
 """Document fingerprints from randomised subsets of a lexicon (I-Match).
 
 The lexicon holds the terms in a band of inverse document frequency: neither in
-most documents nor in hardly any. A fingerprint has one hash for each of several
-random subsets of it, over the document's distinct terms in that subset. Each
-subset is halved until halving it once more would leave no term of the document,
-so that a hash survives an edit unless it hits the few terms behind it, whatever
-the document's length.
+most documents nor in hardly any. A seed settles, before any document is seen,
+which of its terms belong to which subset. A document's distinct terms in a subset
+are sorted and hashed together, so the hash stays the same exactly as long as no
+edit touches a term of that subset.
+
+How many edits a hash survives depends on how dense its subset is. There are
+subsets of several densities, each half as dense as the one before, so that
+documents of any length have some that hold a few of their terms.
 """
 
 from __future__ import annotations
@@ -13,37 +16,41 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.hashing import avalanche, chunks, text_buffer
+from refinery.functions.joins import broadcast_if_bounded
+from refinery.functions.lineage import cut_lineage
+from refinery.llm.hashing import avalanche, chunks, span_hashes, text_buffer
 from refinery.llm.similar import shingle_sets
 from refinery.sources.tables import read_table
 
-SUBSETS = 32
-_SEEDS = avalanche(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+# Subsets of each density, and densities: a half of the lexicon, a quarter, and so on.
+SUBSETS, DENSITIES = 20, 13
+SEEDS = avalanche(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's terms with the number of documents that hold them, packed by range of terms."""
+class Prints(NamedTuple):
+    """Hashes of some texts: over the whole lexicon, and over each subset by density; 0 where a text has no term."""
+
+    whole: np.ndarray
+    subsets: np.ndarray
+
+    def take(self, rows) -> Prints:
+        return Prints(self.whole[rows], self.subsets[rows])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each batch with the number of its documents that hold them."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
         terms = [shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], 1)[0] for a, b in chunks(offsets)]
         values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]), return_counts=True)
-        bounds = np.searchsorted(values, [np.uint64((i << 64) // parts) for i in range(parts)]).tolist() + [len(values)]
-        for part in range(parts):
-            a, b = bounds[part : part + 2]
-            if a < b:
-                planes = np.ascontiguousarray(values[a:b].view(np.uint8).reshape(-1, 8).T)
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()), "terms": pa.array([planes.tobytes()], pa.binary()),
-                    "counts": pa.array([counts[a:b].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
-                })
+        yield pa.RecordBatch.from_pydict({"term": pa.array(values.view(np.int64)), "documents": pa.array(counts.astype(np.int64))})
 
 
 def band_lexicon(docs: DataFrame, text: str = "text", rarest: float = 5e-4, most_common: float = 0.2) -> np.ndarray:
@@ -52,63 +59,70 @@ def band_lexicon(docs: DataFrame, text: str = "text", rarest: float = 5e-4, most
     Document frequencies are counted over all rows. The lexicon cannot have more
     than (terms per document) / ``rarest`` entries, however many rows there are.
     """
-    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col(text)))).first()
-    parts = ceil((size or 1) / (128 << 20))
-    low, high = max(2, rarest * rows), most_common * rows
-
-    def in_band(sent: pa.Table) -> pa.Table:
-        unpack = lambda column, width, kind: np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(kind).ravel() for x in sent[column].to_pylist()])
-        values, counts = unpack("terms", 8, np.uint64), unpack("counts", 4, np.uint32)
-        order = np.argsort(values)
-        values = values[order]
-        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        totals = np.add.reduceat(counts[order].astype(np.int64), first)
-        return pa.table({"terms": pa.array([values[first[(totals >= low) & (totals <= high)]].tobytes()], pa.binary())})
+    rows = docs.count()
+    terms = docs.select(F.col(text)).mapInArrow(_count_terms, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    found = terms.where(F.col("documents").between(max(2, rarest * rows), most_common * rows)).select("term").toArrow()
+    return np.sort(found["term"].to_numpy().view(np.uint64))
 
-    sent = docs.select(F.col(text)).mapInArrow(lambda batches: _count_terms(batches, parts), "part int, terms binary, counts binary")
-    found = sent.groupBy("part").applyInArrow(in_band, "terms binary").collect()
-    return np.sort(np.frombuffer(b"".join(row.terms for row in found), np.uint64))
 
-
-def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """One row of ``SUBSETS`` 32-bit hashes per text.
-
-    A text without a term in the lexicon is hashed over all its terms; one
-    without words has zeros.
-    """
+def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> Prints:
+    """The hashes of each text; one without a term in the lexicon is hashed over all its terms."""
     data, offsets = text_buffer(texts)
-    prints = np.zeros((len(texts), SUBSETS), np.uint32)
+    whole, subsets = np.zeros(len(texts), np.uint64), np.zeros((len(texts), DENSITIES, SUBSETS), np.uint16)
     for a, b in chunks(offsets):
         terms, _, sizes = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], 1)
-        owner = np.repeat(np.arange(b - a), sizes)
+        owner = np.repeat(np.arange(a, b), sizes)
         at = np.searchsorted(lexicon, terms)
         known = lexicon[np.minimum(at, len(lexicon) - 1)] == terms if len(lexicon) else np.zeros(len(terms), bool)
-        keep = known | (np.bincount(owner, known, b - a) == 0)[owner]
+        keep = known | (np.bincount(owner - a, known, b - a) == 0)[owner - a]
         terms, owner = terms[keep], owner[keep]
-        if not len(terms):
-            continue
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
-        counts = np.diff(np.append(first, len(owner)))
-        values = avalanche(terms + np.uint64(1))
-        for k, seed in enumerate(_SEEDS):
-            place = avalanche(terms ^ seed)
-            # Terms below the next power of two above the smallest: what the last halving left.
-            smallest = np.minimum.reduceat(place, first)
-            limit = np.exp2(np.floor(np.log2(np.maximum(smallest, 1).astype(np.float64))) + 1)
-            left = np.where(place < np.repeat(limit, counts), values, np.uint64(0))
-            prints[a + owner[first], k] = avalanche(np.add.reduceat(left, first)) >> np.uint64(32)
-    return prints
+        if len(terms):
+            rows, hashes = _hash_terms(terms, owner)
+            whole[rows] = hashes
+        for k, seed in enumerate(SEEDS):
+            place, left, own = avalanche(terms ^ seed), terms, owner
+            for density in range(DENSITIES):
+                inside = place < np.uint64(1 << (63 - density))
+                place, left, own = place[inside], left[inside], own[inside]
+                if not len(left):
+                    break
+                rows, hashes = _hash_terms(left, own)
+                subsets[rows, density, k] = np.maximum(hashes >> np.uint64(48), np.uint64(1))
+    return Prints(whole, subsets)
+
+
+def _hash_terms(terms: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text that owns terms, and one hash over its terms in order."""
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    return owner[first], span_hashes(terms, first, np.append(first[1:], len(terms)))
+
+
+def likeness(a: Prints, b: Prints) -> np.ndarray:
+    """How alike the texts behind two sets of fingerprints are, row by row, from 0 to 1.
+
+    1 if the whole lexicon's hashes are equal. Otherwise the share of equal hashes
+    among the sparsest subsets of which at least half hold a term of either text:
+    denser ones change with nearly every edit, sparser ones are mostly empty.
+    """
+    filled = (a.subsets | b.subsets) != 0
+    n_filled = filled.sum(axis=2)
+    n_equal = (filled & (a.subsets == b.subsets)).sum(axis=2)
+    sparsest = (2 * n_filled >= SUBSETS).sum(axis=1) - 1  # subsets are nested, so fuller densities come first
+    rows = np.arange(len(a.whole))
+    share = np.where(sparsest >= 0, n_equal[rows, sparsest] / np.maximum(n_filled[rows, sparsest], 1), 0.0)
+    return np.where(a.whole == b.whole, 1.0, share)
 
 
-def _hex(prints: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes().hex() for row in prints.astype(">u4")], pa.string())
+def _hex(prints: Prints) -> pa.Array:
+    whole, subsets = prints.whole.astype(">u8"), prints.subsets.astype(">u2")
+    return pa.array([w.tobytes().hex() + s.tobytes().hex() for w, s in zip(whole, subsets, strict=True)], pa.string())
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: np.ndarray, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``fingerprint``, ``SUBSETS`` hashes of eight hex digits.
+    """``key`` and ``fingerprint``: 16 hex digits for the whole lexicon, then 4 for each subset, densest first.
 
-    The likeness of two documents is the share of equal hashes. Equal texts have
-    equal fingerprints; a null text counts as empty; every row gives one row.
+    Equal texts have equal fingerprints; a null text counts as empty, and texts
+    without words have zeros. Every row gives one row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,57 +133,67 @@ def fingerprint_documents(docs: DataFrame, lexicon: np.ndarray, text: str = "tex
     return source.mapInArrow(run, source.schema)
 
 
-def _robustness(rows: pa.Table, lexicon: np.ndarray) -> pa.Table:
-    """Fingerprints of a range of documents, of their edited texts, and how alike they and their successors are."""
-    order = pc.sort_indices(rows, [("borrowed", "ascending"), ("place", "descending"), ("text", "descending")])
-    rows = rows.take(order)
-    own = rows.num_rows - pc.sum(rows["borrowed"]).as_py()
-    texts = rows["text"].to_pylist()
+_ROBUSTNESS = (
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+)
+_ROWS = 1000  # compared at a time
+
+
+def _robustness(keys: list, texts: list[str], lexicon: np.ndarray) -> pa.RecordBatch:
+    """Fingerprints of all texts but the last and of their edited versions, and how alike they and their successors are."""
     edited = []
-    for text, successor in zip(texts[:own], [*texts[1:], texts[0]], strict=False):
+    for text, successor in zip(texts, texts[1:], strict=False):
         cut = len(text) // 3
         edited.append(text[: len(text) - cut] + successor[:cut])
-    prints = fingerprints(rows["text"], lexicon)
-    other = fingerprints(pa.array(edited, pa.string()), lexicon)
-    successors = np.roll(prints, -1, axis=0)[:own]
-    return pa.table({
-        "doc_id": rows["doc_id"].slice(0, own),
-        "n_chars": pa.array([len(t) for t in texts[:own]], pa.int64()),
+    prints, other = fingerprints(pa.array(texts, pa.large_string()), lexicon), fingerprints(pa.array(edited, pa.large_string()), lexicon)
+    own = prints.take(slice(None, -1))
+    return pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(keys[:-1], pa.int64()),
+        "n_chars": pa.array([len(t) for t in texts[:-1]], pa.int64()),
         "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-        "fingerprint": _hex(prints[:own]), "edited_fingerprint": _hex(other),
-        "near_edited": pa.array((prints[:own] == other).mean(axis=1)), "near_next": pa.array((prints[:own] == successors).mean(axis=1)),
+        "fingerprint": _hex(own), "edited_fingerprint": _hex(other),
+        "near_edited": pa.array(likeness(own, other)), "near_next": pa.array(likeness(own, prints.take(slice(1, None)))),
     })
 
 
-def fingerprint_robustness(docs: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
+def fingerprint_robustness(docs: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
     """How fingerprints react when the last third of each text is replaced by the start of the next document's.
 
     The next document is the one with the next smaller ``doc_id`` (null last,
-    equal ones by text); the last one is followed by the first. Documents are
-    dealt out in ranges of ids, and the first of each range is lent to the range
-    that precedes it, so a text is shuffled once. An empty table gives no rows.
+    equal ones by a hash of the text); the last one is followed by the first. An
+    empty table gives no rows. Runs jobs.
+
+    Documents are sorted once, into partitions of about ``range_bytes``. Each
+    partition is compared as a stream; only its last document needs another
+    partition's first, and those pairs are formed by a join of one row per partition.
     """
     lexicon = band_lexicon(docs)
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"), place.cast("double").alias("at"))
     n = ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / range_bytes)
-    borders = sorted(set(rows.approxQuantile("at", [i / n for i in range(1, n)] or [0.5], 0.1 / n))) or [0.0]
-    ranges = Bucketizer(splits=[-np.inf, *borders, np.inf], inputCol="at", outputCol="range")
-    rows = ranges.transform(rows).drop("at")
-    first = rows.groupBy("range").agg(F.max("place").alias("place")).orderBy("range").collect()
-    if not first:
-        return rows.groupBy("range").applyInArrow(lambda x: _robustness(x, lexicon), _ROBUSTNESS)
-    lent = docs.sparkSession.createDataFrame(
-        [(row.place, after.range) for row, after in zip(first, [*first[1:], first[0]], strict=True)], "place long, range double"
-    )
-    borrowed = rows.drop("range").join(F.broadcast(lent), "place").select("doc_id", "text", "place", "range", F.lit(True).alias("borrowed"))
-    own = rows.select("doc_id", "text", "place", "range", F.lit(False).alias("borrowed"))
-    return own.union(borrowed).groupBy("range").applyInArrow(lambda x: _robustness(x, lexicon), _ROBUSTNESS)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
+    order = [F.col("doc_id").desc_nulls_last(), F.col("tie").desc()]
+    # The place is the partition's number times 2**33, plus the row's number in it.
+    placed = cut_lineage(rows.repartitionByRange(n, *order).sortWithinPartitions(*order).select("doc_id", "text", F.monotonically_increasing_id().alias("place")))
 
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, texts = [], []
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                keys, texts = keys[-1:] + part.column(0).to_pylist(), texts[-1:] + part.column(1).to_pylist()
+                yield _robustness(keys, texts, lexicon)
 
-_ROBUSTNESS = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-)
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, successor in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield _robustness([key, None], [text, successor], lexicon)
+
+    partition = F.shiftright("place", 33)
+    following = F.lead("part").over(Window.orderBy("part"))
+    lasts = placed.groupBy(partition.alias("part")).agg(F.max("place").alias("place"))
+    lasts = cut_lineage(lasts.select("place", F.coalesce(following, F.min("part").over(Window.partitionBy())).alias("next")))
+    firsts = placed.where(F.col("place") == F.shiftleft(partition, 33)).select(partition.alias("next"), F.col("text").alias("successor"))
+    borders = placed.join(broadcast_if_bounded(lasts), "place").join(firsts, "next").select("doc_id", "text", "successor")
+    return placed.select("doc_id", "text").mapInArrow(inside, _ROBUSTNESS).union(borders.mapInArrow(across, _ROBUSTNESS))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import random
@@ -222,9 +223,9 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     for row in found:
         by_text.setdefault(row.doc_id, set()).add(row.fingerprint)
     assert by_text[3] == by_text[4] and by_text[0] == by_text[1]
-    rows = sorted(rows_of(docs), key=lambda r: (r[0] is not None, r[0] or 0, r[1]), reverse=True)
-    import hashlib
-
+    # Equal keys are ordered by a hash of the text, as in the operator.
+    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie")).collect()
+    rows = [(r.doc_id, r.text) for r in sorted(hashed, key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.tie), reverse=True)]
     want = []
     for (key, text), (_, successor) in zip(rows, [*rows[1:], rows[0]], strict=True):
         cut = len(text) // 3
@@ -232,6 +233,41 @@ def test_fingerprints_of_equal_and_edited_texts(docs):
     assert ordered((r.doc_id, r.edited_sha256) for r in found) == ordered(want)
 
 
+def test_fingerprints_against_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(300)]
+    base = [rng.choices(vocabulary, k=n) for n in (1, 3, 12, 80, 80, 200)]
+    texts = [" ".join(w) for w in base] + [" ".join(w[: len(w) * 9 // 10] + rng.choices(vocabulary, k=2)) for w in base]
+    texts += ["", "only here", texts[3].upper(), " ".join(reversed(base[3]))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = lexicon_prints.band_lexicon(docs, rarest=0.2, most_common=0.4)
+    prints = lexicon_prints.fingerprints(pa.array(texts), lexicon)
+
+    words = [set(t.lower().split()) for t in texts]
+    holders = Counter(w for own in words for w in own)
+    band = {w for w, n in holders.items() if 0.2 * len(texts) <= n <= 0.4 * len(texts)}
+    assert len(band) == len(lexicon) > 50
+    number = {w: similar.shingle_sets(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]), 1)[0] for w in holders}
+    terms = [own & band or own for own in words]
+    same = lambda hashes, sets: all((hashes[i] == hashes[j]) == (a == b) for i, a in enumerate(sets) for j, b in enumerate(sets)) and all((h == 0) == (not s) for h, s in zip(hashes, sets, strict=True))
+    assert same(prints.whole, terms)
+    for k, seed in enumerate(lexicon_prints.SEEDS):
+        place = {w: int(lexicon_prints.avalanche(n ^ seed)[0]) for w, n in number.items()}
+        for density in range(lexicon_prints.DENSITIES):
+            assert same(prints.subsets[:, density, k], [{w for w in own if place[w] < 2 ** (63 - density)} for own in terms])
+
+
+def test_edited_texts_stay_closer_than_others():
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(20_000)]
+    for n in (30, 300, 3000):
+        base = [rng.sample(vocabulary, n) for _ in range(40)]
+        prints = lambda texts: lexicon_prints.fingerprints(pa.array([" ".join(t) for t in texts]), np.empty(0, np.uint64))
+        own, edited = prints(base), prints([w[: -(n // 3)] + rng.sample(vocabulary, n // 3) for w in base])
+        near, far = lexicon_prints.likeness(own, edited), lexicon_prints.likeness(own, own.take(np.roll(np.arange(40), 1)))
+        assert near.mean() > 0.25 > 0.12 > far.mean() and (lexicon_prints.likeness(own, own) == 1).all()
+
+
 def test_mix_meets_its_targets(docs):
     assert mixing.route([(frozenset("ab"), 100), (frozenset("a"), 50), (frozenset("b"), 10)], {"a": 100, "b": 60}) == [100, 50, 10]
     assert mixing.capped_targets({"a": 10, "b": 1000}, {"a": 1, "b": 1}) == {"a": 30.0, "b": 980.0}
