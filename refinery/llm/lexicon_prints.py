@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.joins import broadcast_if_bounded
@@ -44,24 +46,31 @@ class Prints(NamedTuple):
         return Prints(self.whole[rows], self.subsets[rows])
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each batch with the number of its documents that hold them."""
+def _count_terms(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each batch that at least this share of its documents hold, with how many do."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
         terms = [shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], 1)[0] for a, b in chunks(offsets)]
         values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(values.view(np.int64)), "documents": pa.array(counts.astype(np.int64))})
+        often = counts >= least * batch.num_rows
+        yield pa.RecordBatch.from_pydict({"term": pa.array(values[often].view(np.int64)), "documents": pa.array(counts[often].astype(np.int64))})
 
 
 def band_lexicon(docs: DataFrame, text: str = "text", rarest: float = 5e-4, most_common: float = 0.2) -> np.ndarray:
     """Sorted hashes of the terms that between ``rarest`` and ``most_common`` of all documents hold, and two at least.
 
-    Document frequencies are counted over all rows. The lexicon cannot have more
-    than (terms per document) / ``rarest`` entries, however many rows there are.
+    A term that enough of all documents hold is held by as large a share of at
+    least one batch. So a first pass finds the terms for which that is true, and a
+    second one counts only those, over all rows; the many rare terms never leave
+    their task. The lexicon cannot have more than (terms per document) /
+    ``rarest`` entries, however many rows there are.
     """
     rows = docs.count()
-    terms = docs.select(F.col(text)).mapInArrow(_count_terms, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
-    found = terms.where(F.col("documents").between(max(2, rarest * rows), most_common * rows)).select("term").toArrow()
+    texts, schema = docs.select(F.col(text)), "term long, documents long"
+    likely = cut_lineage(texts.mapInArrow(partial(_count_terms, 0.999 * rarest), schema).select("term").distinct())
+    counted = texts.mapInArrow(partial(_count_terms, 0.0), schema).join(broadcast_if_bounded(likely), "term", "left_semi")
+    totals = counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+    found = totals.where(F.col("documents").between(max(2, rarest * rows), most_common * rows)).select("term").toArrow()
     return np.sort(found["term"].to_numpy().view(np.uint64))
 
 
@@ -137,22 +146,29 @@ _ROBUSTNESS = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 )
 _ROWS = 1000  # compared at a time
+_KEY = np.dtype([("place", np.int64), ("tie", np.int64)])
 
 
-def _robustness(keys: list, texts: list[str], lexicon: np.ndarray) -> pa.RecordBatch:
-    """Fingerprints of all texts but the last and of their edited versions, and how alike they and their successors are."""
+def _robustness(rows: pa.Table, lexicon: np.ndarray) -> pa.RecordBatch:
+    """Fingerprints of the texts that have a successor, of their edited versions, and how alike they are.
+
+    A row's successor is the next one, if both are in one range. Rows lent by
+    another range are successors only.
+    """
+    ranges, lent, texts = np.asarray(rows["range"]), np.asarray(rows["lent"]), rows["text"].to_pylist()
+    own = np.flatnonzero(~lent[:-1] & (ranges[:-1] == ranges[1:]))
     edited = []
-    for text, successor in zip(texts, texts[1:], strict=False):
-        cut = len(text) // 3
-        edited.append(text[: len(text) - cut] + successor[:cut])
-    prints, other = fingerprints(pa.array(texts, pa.large_string()), lexicon), fingerprints(pa.array(edited, pa.large_string()), lexicon)
-    own = prints.take(slice(None, -1))
+    for i in own.tolist():
+        cut = len(texts[i]) // 3
+        edited.append(texts[i][: len(texts[i]) - cut] + texts[i + 1][:cut])
+    prints, other = fingerprints(rows["text"], lexicon), fingerprints(pa.array(edited, pa.large_string()), lexicon)
+    mine = prints.take(own)
     return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array(keys[:-1], pa.int64()),
-        "n_chars": pa.array([len(t) for t in texts[:-1]], pa.int64()),
+        "doc_id": rows["doc_id"].take(pa.array(own)).combine_chunks(),
+        "n_chars": pa.array([len(texts[i]) for i in own.tolist()], pa.int64()),
         "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-        "fingerprint": _hex(own), "edited_fingerprint": _hex(other),
-        "near_edited": pa.array(likeness(own, other)), "near_next": pa.array(likeness(own, prints.take(slice(1, None)))),
+        "fingerprint": _hex(mine), "edited_fingerprint": _hex(other),
+        "near_edited": pa.array(likeness(mine, other)), "near_next": pa.array(likeness(mine, prints.take(own + 1))),
     })
 
 
@@ -163,37 +179,41 @@ def fingerprint_robustness(docs: DataFrame, range_bytes: int = 32 << 20) -> Data
     equal ones by a hash of the text); the last one is followed by the first. An
     empty table gives no rows. Runs jobs.
 
-    Documents are sorted once, into partitions of about ``range_bytes``. Each
-    partition is compared as a stream; only its last document needs another
-    partition's first, and those pairs are formed by a join of one row per partition.
+    Keys are sorted first, to learn where each range of about ``range_bytes`` of
+    text starts: 16 bytes per range. Then the texts are shuffled once, the first of
+    each range also to the range before it, and each range is read as a stream.
     """
     lexicon = band_lexicon(docs)
     n = ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / range_bytes)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("tie").desc()]
-    # The place is the partition's number times 2**33, plus the row's number in it.
-    placed = cut_lineage(rows.repartitionByRange(n, *order).sortWithinPartitions(*order).select("doc_id", "text", F.monotonically_increasing_id().alias("place")))
-
-    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, texts = [], []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Bitwise complements, so that the highest id comes first in ascending order.
+    rows = rows.withColumns({"place": F.bitwise_not(F.coalesce("doc_id", F.lit(-(2**63)))), "tie": F.bitwise_not(F.xxhash64("text"))})
+    sorted_keys = rows.select("place", "tie").repartitionByRange(n, "place", "tie")
+    starts = sorted_keys.groupBy(F.spark_partition_id()).agg(F.min(F.struct("place", "tie")).alias("first")).select("first.*").toArrow()
+    first = np.empty(starts.num_rows, _KEY)
+    first["place"], first["tie"] = np.asarray(starts["place"]), np.asarray(starts["tie"])
+    first.sort()
+
+    @F.pandas_udf("array<int>")
+    def ranges(place: pd.Series, tie: pd.Series) -> pd.Series:
+        """The range of each row and, if it is the first there, the one before."""
+        keys = np.empty(len(place), _KEY)
+        keys["place"], keys["tie"] = place, tie
+        at = np.searchsorted(first, keys, "right") - 1
+        return pd.Series([[i, (i - 1) % len(first)] if starts else [i] for i, starts in zip(at.tolist(), (first[at] == keys).tolist(), strict=True)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS)
-                keys, texts = keys[-1:] + part.column(0).to_pylist(), texts[-1:] + part.column(1).to_pylist()
-                yield _robustness(keys, texts, lexicon)
-
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, successor in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                yield _robustness([key, None], [text, successor], lexicon)
-
-    partition = F.shiftright("place", 33)
-    following = F.lead("part").over(Window.orderBy("part"))
-    lasts = placed.groupBy(partition.alias("part")).agg(F.max("place").alias("place"))
-    lasts = cut_lineage(lasts.select("place", F.coalesce(following, F.min("part").over(Window.partitionBy())).alias("next")))
-    firsts = placed.where(F.col("place") == F.shiftleft(partition, 33)).select(partition.alias("next"), F.col("text").alias("successor"))
-    borders = placed.join(broadcast_if_bounded(lasts), "place").join(firsts, "next").select("doc_id", "text", "successor")
-    return placed.select("doc_id", "text").mapInArrow(inside, _ROBUSTNESS).union(borders.mapInArrow(across, _ROBUSTNESS))
+                part = pa.Table.from_batches([batch.slice(start, _ROWS)])
+                joined = part if last is None else pa.concat_tables([last, part])
+                last = part.slice(part.num_rows - 1)
+                yield _robustness(joined, lexicon)
+
+    sent = rows.select("*", F.posexplode(ranges("place", "tie")).alias("lent", "range")).withColumn("lent", F.col("lent") == 1)
+    streams = sent.repartition("range").sortWithinPartitions("range", "lent", "place", "tie")
+    return streams.select("range", "lent", "doc_id", "text").mapInArrow(compare, _ROBUSTNESS)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
