@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.parsing import minutes_between
 from refinery.operators.trips import TRIP_IDENTITY, TRIPS_TIMED_SQL, filter_positive_passengers, with_trip_times
-from refinery.sources.tables import TRIP_RECORDS_RAW, read_table
+from refinery.sources.tables import TAXI_ZONES, TRIP_RECORDS_RAW, read_table
 
 
 def trip_zone_pair_growth(raw: DataFrame) -> DataFrame:
@@ -94,6 +94,71 @@ def trip_details(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def trip_next_fare_wait(raw: DataFrame) -> DataFrame:
+    """Per zone and hour of dropoff, how long it takes until the next pickup in that zone.
+
+    Trips need both times, in order; a report sent again changes nothing. Pickups
+    and dropoffs are summed per zone and second first, so looking ahead within a
+    zone's date meets at most 86,400 rows, however busy the zone is. After a date's
+    last pickup, the first one of a later date follows.
+    """
+    trips = with_trip_times(raw.select(*TRIP_IDENTITY).distinct()).where("dropoff_ts > pickup_ts")
+    moment = lambda zone, at, picked, dropped: F.struct(F.col(zone).alias("zone"), F.col(at).alias("at"), F.lit(picked).alias("picked"), F.lit(dropped).alias("dropped"))
+    moments = (
+        trips.select(F.inline(F.array(moment("pu_location_id", "pickup_ts", 1, 0), moment("do_location_id", "dropoff_ts", 0, 1))))
+        .groupBy("zone", "at").agg(F.max("picked").alias("picked"), F.sum("dropped").alias("dropped"))
+        .withColumns({"date": F.col("at").cast("date"), "pickup": F.when(F.col("picked") == 1, F.col("at"))})
+    )
+    after = Window.partitionBy("zone").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    later = moments.groupBy("zone", "date").agg(F.min("pickup").alias("first")).select("zone", "date", F.min("first").over(after).alias("later"))
+    ahead = Window.partitionBy("zone", "date").orderBy("at").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    waits = (
+        moments.withColumn("next", F.min("pickup").over(ahead)).where("dropped > 0").join(later, ["zone", "date"])
+        .withColumn("wait", minutes_between(F.col("at"), F.coalesce("next", "later")))
+    )
+    return waits.groupBy(F.col("zone").alias("do_location_id"), F.hour("at").alias("dropoff_hour")).agg(
+        F.sum("dropped").alias("dropoffs"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("dropped")).otherwise(0)).alias("followed"),
+        F.percentile("wait", 0.5, F.col("dropped")).alias("median_wait_minutes"),
+    )
+
+
+def trip_zone_demand_grid(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per zone and hour, hours without trips included, beside those an hour, a day and a week before.
+
+    The grid has all zones of the lookup and all others with a pickup, and every
+    hour of the dates on which any trip starts. Demand on a date without any trip
+    is unknown, thus null. A report sent again changes nothing.
+    """
+    trips = with_trip_times(raw.select(*TRIP_IDENTITY).distinct()).where("pickup_ts IS NOT NULL")
+    hour_of = lambda date, hour: F.col(date).cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+    counts = trips.groupBy(F.col("pu_location_id").alias("location_id"), "pickup_date", F.hour("pickup_ts").alias("hour")).agg(F.count("*").alias("n"))
+    counts = counts.select("location_id", hour_of("pickup_date", F.col("hour")).alias("hour_start"), "n", "pickup_date")
+
+    # Each count stands in its own hour and, as earlier demand, in three later ones.
+    names = {"trips": 0, "trips_hour_before": 1, "trips_day_before": 24, "trips_week_before": 168}
+    stands = F.array(*(F.struct((F.col("hour_start") + F.make_dt_interval(hours=F.lit(h))).alias("hour_start"), F.lit(h).alias("shift"), "n") for h in names.values()))
+    demand = counts.select("location_id", F.inline(stands)).groupBy("location_id", "hour_start").agg(
+        *(F.sum(F.when(F.col("shift") == h, F.col("n"))).alias(name) for name, h in names.items())
+    )
+
+    dates = counts.select(F.col("pickup_date").alias("date")).distinct()
+    seen = lambda days, name: dates.select(F.date_add("date", days).alias("date"), F.lit(True).alias(name))
+    calendar = (
+        dates.join(seen(1, "day_known"), "date", "left").join(seen(7, "week_known"), "date", "left")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select(hour_of("date", F.col("hour")).alias("hour_start"), ((F.col("hour") > 0) | F.col("day_known")).alias("hour_known"), "day_known", "week_known")
+    )
+    places = zones.select("location_id").union(counts.select("location_id")).where("location_id IS NOT NULL").distinct()
+    # The result is the product of zones and hours itself; trips only join it once counted.
+    grid = places.crossJoin(calendar).join(demand, ["location_id", "hour_start"], "left")
+    known = lambda name, flag: F.when(F.col(flag), F.coalesce(name, F.lit(0))).alias(name)
+    return grid.select(
+        "location_id", "hour_start", F.coalesce("trips", F.lit(0)).alias("trips"),
+        known("trips_hour_before", "hour_known"), known("trips_day_before", "day_known"), known("trips_week_before", "week_known"),
+    )
+
+
 def trip_zone_pair_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_zone_pair_growth(read_table(spark, tables_dir, TRIP_RECORDS_RAW))
 
@@ -102,6 +167,14 @@ def trip_peak_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_peak_load(read_table(spark, tables_dir, TRIP_RECORDS_RAW))
 
 
+def trip_next_fare_wait_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_next_fare_wait(read_table(spark, tables_dir, TRIP_RECORDS_RAW))
+
+
+def trip_zone_demand_grid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_zone_demand_grid(read_table(spark, tables_dir, TRIP_RECORDS_RAW), read_table(spark, tables_dir, TAXI_ZONES))
+
+
 # Weekly trips per zone pair against the week before.
 TRIP_ZONE_PAIR_GROWTH_SQL = f"""
 WITH d AS (
@@ -148,3 +221,31 @@ SELECT pickup_date, pickup_ts AS pickup_datetime, dropoff_ts AS dropoff_datetime
   fare_amount, tip_amount, total_amount, payment_type, received_at
 FROM t LEFT JOIN taxi_zones p ON p.location_id = pu_location_id LEFT JOIN taxi_zones d ON d.location_id = do_location_id
 """
+
+# Time from each dropoff to the next pickup in the same zone.
+TRIP_NEXT_FARE_WAIT_SQL = f"""
+WITH t AS (SELECT DISTINCT * EXCLUDE (received_at) FROM ({TRIPS_TIMED_SQL}) x WHERE dropoff_ts > pickup_ts),
+p AS (SELECT DISTINCT pu_location_id AS zone, pickup_ts AS moment FROM t)
+SELECT do_location_id, CAST(hour(dropoff_ts) AS INT) AS dropoff_hour, count(*) AS dropoffs, count(moment) AS followed,
+  median(epoch_us(moment - dropoff_ts) / 60e6) AS median_wait_minutes
+FROM t ASOF LEFT JOIN p ON p.zone = t.do_location_id AND t.dropoff_ts <= p.moment
+GROUP BY ALL
+"""
+
+# Hourly trips per zone, quiet hours included, beside earlier demand.
+TRIP_ZONE_DEMAND_GRID_SQL = f"""
+WITH t AS (SELECT DISTINCT * EXCLUDE (received_at) FROM ({TRIPS_TIMED_SQL}) x WHERE pickup_ts IS NOT NULL),
+c AS (SELECT pu_location_id AS z, date_trunc('hour', pickup_ts) AS h, count(*) AS n FROM t GROUP BY ALL),
+d AS (SELECT DISTINCT pickup_date AS day FROM t),
+g AS (
+  SELECT z, CAST(day AS TIMESTAMP) + to_hours(i) AS h
+  FROM (SELECT location_id AS z FROM taxi_zones UNION SELECT z FROM c) places, d, range(24) hours(i))
+SELECT g.z AS location_id, g.h AS hour_start, coalesce(c.n, 0) AS trips,
+  CASE WHEN CAST(g.h - INTERVAL 1 HOUR AS DATE) IN (SELECT day FROM d) THEN coalesce(c1.n, 0) END AS trips_hour_before,
+  CASE WHEN CAST(g.h - INTERVAL 24 HOUR AS DATE) IN (SELECT day FROM d) THEN coalesce(c2.n, 0) END AS trips_day_before,
+  CASE WHEN CAST(g.h - INTERVAL 168 HOUR AS DATE) IN (SELECT day FROM d) THEN coalesce(c3.n, 0) END AS trips_week_before
+FROM g LEFT JOIN c ON c.z = g.z AND c.h = g.h
+LEFT JOIN c c1 ON c1.z = g.z AND c1.h = g.h - INTERVAL 1 HOUR
+LEFT JOIN c c2 ON c2.z = g.z AND c2.h = g.h - INTERVAL 24 HOUR
+LEFT JOIN c c3 ON c3.z = g.z AND c3.h = g.h - INTERVAL 168 HOUR
+"""

@@ -19,6 +19,8 @@ def details(spark, tables_dir):
 CASES = {
     "trip_zone_pair_growth": (td.trip_zone_pair_growth_query, td.TRIP_ZONE_PAIR_GROWTH_SQL),
     "trip_peak_load": (td.trip_peak_load_query, td.TRIP_PEAK_LOAD_SQL),
+    "trip_next_fare_wait": (td.trip_next_fare_wait_query, td.TRIP_NEXT_FARE_WAIT_SQL),
+    "trip_zone_demand_grid": (td.trip_zone_demand_grid_query, td.TRIP_ZONE_DEMAND_GRID_SQL),
     "trip_details": (details, td.TRIP_DETAILS_SQL),
 }
 
@@ -76,3 +78,29 @@ def test_details_keep_trips_to_unknown_zones(spark):
     zones = spark.createDataFrame([(1, "A", "X")], "location_id int, zone string, borough string")
     (row,) = td.trip_details(raw, zones).collect()
     assert (row.duration_minutes, row.pickup_borough, row.pickup_zone, row.dropoff_zone, row.received_at.minute) == (30.0, "X", "A", None, 3)
+
+
+def test_waits_reach_into_later_dates(spark):
+    raw = trips(spark, [
+        ("2020-03-02 08:00:00", "2020-03-02 09:00:00", 1, 2, 0),
+        ("2020-03-02 08:00:00", "2020-03-02 09:00:00", 1, 2, 5),  # sent again
+        ("2020-03-02 08:10:00", "2020-03-02 09:20:00", 1, 2, 0),
+        ("2020-03-02 09:20:00", "2020-03-02 09:50:00", 2, 1, 0),  # as the dropoff before ends
+        ("2020-03-02 09:30:00", "2020-03-02 09:30:00", 2, 1, 0),  # no length
+        ("2020-03-02 23:00:00", "2020-03-02 23:30:00", 1, 2, 0),
+        ("2020-03-05 00:30:00", "2020-03-05 09:10:00", 2, 2, 0),  # nobody follows
+    ])
+    assert_same_rows(td.trip_next_fare_wait(raw).collect(), [(2, 9, 3, 2, 10.0), (1, 9, 1, 1, 790.0), (2, 23, 1, 1, 2940.0)])
+
+
+def test_grid_has_quiet_hours_and_unknown_dates(spark):
+    raw = trips(spark, [
+        ("2020-03-02 23:10:00", None, 1, 2, 0), ("2020-03-02 23:10:00", None, 1, 2, 5), ("2020-03-03 00:10:00", None, 9, 2, 0),
+        ("2020-03-09 23:59:59", None, 1, 2, 0), ("2020-03-09", None, 1, 2, 0),
+    ])
+    rows = td.trip_zone_demand_grid(raw, spark.createDataFrame([(1,), (5,)], "location_id int")).collect()
+    found = {(r.location_id, r.hour_start.day, r.hour_start.hour): tuple(r)[2:] for r in rows}
+    assert len(rows) == len(found) == 3 * 3 * 24 and sum(r.trips for r in rows) == 3
+    assert found[1, 2, 23] == (1, 0, None, None) and found[1, 2, 0] == (0, None, None, None)
+    assert found[1, 3, 0] == (0, 1, 0, None) and found[9, 3, 0] == (1, 0, 0, None)
+    assert found[1, 3, 23] == (0, 0, 1, None) and found[1, 9, 23] == (1, 0, None, 1) and found[5, 9, 0] == (0, None, None, 0)
