@@ -98,20 +98,28 @@ def trip_next_fare_wait(raw: DataFrame) -> DataFrame:
     """Per zone and hour of dropoff, how long it takes until the next pickup in that zone.
 
     Trips need both times, in order; a report sent again changes nothing. Pickups
-    and dropoffs are summed per zone and second first, so looking ahead within a
-    zone's date meets at most 86,400 rows, however busy the zone is. After a date's
-    last pickup, the first one of a later date follows.
+    and dropoffs are summed per zone and second first, so a zone's date has at most
+    86,400 rows, however busy the zone is. They are passed once from the last to the
+    first, with the next pickup carried along. After a date's last pickup, the
+    first one of a later date follows.
     """
-    trips = with_trip_times(raw.select(*TRIP_IDENTITY).distinct()).where("dropoff_ts > pickup_ts")
     moment = lambda zone, at, picked, dropped: F.struct(F.col(zone).alias("zone"), F.col(at).alias("at"), F.lit(picked).alias("picked"), F.lit(dropped).alias("dropped"))
+
+    def ends(reports: DataFrame) -> DataFrame:
+        """The pickup and the dropoff of each report as a row each."""
+        both = F.array(moment("pu_location_id", "pickup_ts", 1, 0), moment("do_location_id", "dropoff_ts", 0, 1))
+        return with_trip_times(reports).where("dropoff_ts > pickup_ts").select(F.inline(both))
+
+    date, pickup = F.col("at").cast("date").alias("date"), F.when(F.col("picked") == 1, F.col("at"))
     moments = (
-        trips.select(F.inline(F.array(moment("pu_location_id", "pickup_ts", 1, 0), moment("do_location_id", "dropoff_ts", 0, 1))))
+        ends(raw.select(*TRIP_IDENTITY).distinct())
         .groupBy("zone", "at").agg(F.max("picked").alias("picked"), F.sum("dropped").alias("dropped"))
-        .withColumns({"date": F.col("at").cast("date"), "pickup": F.when(F.col("picked") == 1, F.col("at"))})
+        .withColumns({"date": date, "pickup": pickup})
     )
-    after = Window.partitionBy("zone").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
-    later = moments.groupBy("zone", "date").agg(F.min("pickup").alias("first")).select("zone", "date", F.min("first").over(after).alias("later"))
-    ahead = Window.partitionBy("zone", "date").orderBy("at").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = Window.partitionBy("zone").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    # Reports sent again don't change a date's first pickup.
+    later = ends(raw).groupBy("zone", date).agg(F.min(pickup).alias("first")).select("zone", "date", F.min("first").over(after).alias("later"))
+    ahead = Window.partitionBy("zone", "date").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     waits = (
         moments.withColumn("next", F.min("pickup").over(ahead)).where("dropped > 0").join(later, ["zone", "date"])
         .withColumn("wait", minutes_between(F.col("at"), F.coalesce("next", "later")))

@@ -93,6 +93,13 @@ def test_waits_reach_into_later_dates(spark):
     assert_same_rows(td.trip_next_fare_wait(raw).collect(), [(2, 9, 3, 2, 10.0), (1, 9, 1, 1, 790.0), (2, 23, 1, 1, 2940.0)])
 
 
+def test_waits_look_ahead_in_one_pass(spark, capsys):
+    # A frame that ends with its partition is gone through again for every row.
+    td.trip_next_fare_wait(trips(spark, [("2020-03-02 08:00:00", "2020-03-02 09:00:00", 1, 2, 0)])).explain(True)
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_grid_has_quiet_hours_and_unknown_dates(spark):
     raw = trips(spark, [
         ("2020-03-02 23:10:00", None, 1, 2, 0), ("2020-03-02 23:10:00", None, 1, 2, 5), ("2020-03-03 00:10:00", None, 9, 2, 0),
