@@ -12,6 +12,7 @@ read whole by one task each; ``raw_landing`` bounds the rows of those it writes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,20 +103,25 @@ def gzip_csv_scan(
     path: str,
     schema: StructType | str | None = None,
     partitions: int | None = None,
+    gzip_bytes_per_partition: int = 16 * 2**20,
     **options,
 ) -> DataFrame:
     """Read gzip-compressed CSV files (``*.gz``) under ``path`` as one table.
 
     Spark decompresses by file extension, but a gzip stream cannot be
-    split, so each file is read by a single task. When there are fewer files
-    than ``partitions`` (default: the session's shuffle partitions), the rows
-    are spread round-robin over that many partitions so that later stages
-    run in parallel; with enough files the scan is already parallel and no
-    shuffle is added.
+    split, so each file is read by a single task. When the scan has fewer
+    than ``partitions``, the rows are spread round-robin over that many so that
+    later stages run in parallel; with enough files the scan is already parallel
+    and no shuffle is added. By default these are the session's shuffle
+    partitions, or more for a large delivery: one for every
+    ``gzip_bytes_per_partition`` of its files.
     """
     reject_hidden_gzip(spark, path)
     df = csv_scan(spark, path, schema=schema, pathGlobFilter="*.gz", recursiveFileLookup="true", **options)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
+    if not n:
+        size = list_files(spark, path).filter(F.col("path").endswith(".gz")).agg(F.sum("length")).first()[0] or 0
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / gzip_bytes_per_partition))
     if df.rdd.getNumPartitions() < n:
         return df.repartition(n)
     return df

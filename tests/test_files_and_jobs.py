@@ -169,6 +169,17 @@ def test_gzip_files_give_the_same_rows(spark, tmp_path):
     assert_same_rows(got.collect(), _raw_rows(spark, str(tmp_path / "plain")))
 
 
+def test_large_gzip_deliveries_are_spread_over_more_partitions(spark, tmp_path):
+    os.makedirs(tmp_path / "gz")
+    with gzip.open(tmp_path / "gz" / "a.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write("a\n" + "".join(f"{i}\n" for i in range(1000)))
+    size = os.path.getsize(tmp_path / "gz" / "a.csv.gz")
+    got = fs.gzip_csv_scan(spark, str(tmp_path / "gz"), gzip_bytes_per_partition=size // 20)
+    assert got.rdd.getNumPartitions() >= 20
+    assert max(got.rdd.glom().map(len).collect()) <= 60
+    assert sorted(int(row.a) for row in got.collect()) == list(range(1000))
+
+
 @pytest.mark.parametrize("name", ["trips.csv", "trips.CSV.GZ"])
 def test_gzip_bytes_under_a_csv_name_are_rejected(spark, tmp_path, name):
     os.makedirs(tmp_path / "gz")
